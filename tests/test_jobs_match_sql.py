@@ -1,0 +1,90 @@
+"""Every job with a SQL statement of its result returns the same rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from strata.plans import gold as G
+from strata.plans import reports as R
+from strata.plans import silver as S
+from compare import duck, normalized, spark_rows, sql_rows
+
+CASES = {
+    "silver_customers_proc": (S.silver_customers_proc, S.SILVER_CUSTOMERS_PROC_SQL),
+    "silver_products_proc": (S.silver_products_proc, S.SILVER_PRODUCTS_PROC_SQL),
+    "silver_sales_proc": (S.silver_sales_proc, S.SILVER_SALES_PROC_SQL),
+    "silver_sales_proc_unfiltered": (S.silver_sales_proc_unfiltered, S.SILVER_SALES_PROC_UNFILTERED_SQL),
+    "silver_demographics_proc": (S.silver_demographics_proc, S.SILVER_DEMOGRAPHICS_PROC_SQL),
+    "silver_locations_proc": (S.silver_locations_proc, S.SILVER_LOCATIONS_PROC_SQL),
+    "silver_categories_copy": (S.silver_categories_copy, S.SILVER_CATEGORIES_COPY_SQL),
+    "silver_customers_star": (S.silver_customers_star, S.SILVER_CUSTOMERS_STAR_SQL),
+    "silver_products_star": (S.silver_products_star, S.SILVER_PRODUCTS_STAR_SQL),
+    "silver_sales_star": (S.silver_sales_star, S.SILVER_SALES_STAR_SQL),
+    "silver_demographics_star": (S.silver_demographics_star, S.SILVER_DEMOGRAPHICS_STAR_SQL),
+    "silver_locations_star": (S.silver_locations_star, S.SILVER_LOCATIONS_STAR_SQL),
+    "silver_categories_star": (S.silver_categories_star, S.SILVER_CATEGORIES_STAR_SQL),
+    "silver_customers_kpi": (S.silver_customers_kpi, S.SILVER_CUSTOMERS_KPI_SQL),
+    "silver_products_kpi": (S.silver_products_kpi, S.SILVER_PRODUCTS_KPI_SQL),
+    "silver_sales_kpi": (S.silver_sales_kpi, S.SILVER_SALES_KPI_SQL),
+    "silver_demographics_kpi": (S.silver_demographics_kpi, S.SILVER_DEMOGRAPHICS_KPI_SQL),
+    "silver_locations_kpi": (S.silver_locations_kpi, S.SILVER_LOCATIONS_KPI_SQL),
+    "dim_customers_proc": (G.dim_customers_proc_job, G.DIM_CUSTOMERS_PROC_SQL),
+    "dim_customers_proc_gender_fallback": (G.dim_customers_proc_gender_fallback_job,
+                                           G.DIM_CUSTOMERS_PROC_GENDER_FALLBACK_SQL),
+    "dim_products_proc": (G.dim_products_proc_job, G.DIM_PRODUCTS_PROC_SQL),
+    "fact_sales_proc": (G.fact_sales_proc_job, G.FACT_SALES_PROC_SQL),
+    "dim_customers_star": (G.dim_customers_star_job, G.DIM_CUSTOMERS_STAR_SQL),
+    "dim_customers_star_latest": (G.dim_customers_star_latest_job, G.DIM_CUSTOMERS_STAR_LATEST_SQL),
+    "dim_products_star": (G.dim_products_star_job, G.DIM_PRODUCTS_STAR_SQL),
+    "dim_date": (G.dim_date_job, G.DIM_DATE_SQL),
+    "fact_sales_star": (G.fact_sales_star_job, G.FACT_SALES_STAR_SQL),
+    "fact_sales_star_current": (G.fact_sales_star_current_job, G.FACT_SALES_STAR_CURRENT_SQL),
+    "dim_customers_kpi": (G.dim_customers_kpi_job, G.DIM_CUSTOMERS_KPI_SQL),
+    "dim_customers_kpi_conformed": (G.dim_customers_kpi_conformed_job, G.DIM_CUSTOMERS_KPI_CONFORMED_SQL),
+    "dim_products_kpi": (G.dim_products_kpi_job, G.DIM_PRODUCTS_KPI_SQL),
+    "fact_sales_kpi": (G.fact_sales_kpi_job, G.FACT_SALES_KPI_SQL),
+    "fact_sales_kpi_conformed": (G.fact_sales_kpi_conformed_job, G.FACT_SALES_KPI_CONFORMED_SQL),
+    "sales_rollup": (R.sales_rollup_job, R.SALES_ROLLUP_SQL),
+    "sales_cube": (R.sales_cube_job, R.SALES_CUBE_SQL),
+    "sales_cube_subtotals": (R.sales_cube_subtotals_job, R.SALES_CUBE_SUBTOTALS_SQL),
+    "top_customers_detail": (R.top_customers_detail_job, R.TOP_CUSTOMERS_DETAIL_SQL),
+    "category_performance": (R.category_performance_job, R.CATEGORY_PERFORMANCE_SQL),
+    "sales_running_total": (R.sales_running_total_job, R.SALES_RUNNING_TOTAL_SQL),
+    "customer_rfm": (R.customer_rfm_job, R.CUSTOMER_RFM_SQL),
+    "customer_value_segments": (R.customer_value_segments_job, R.CUSTOMER_VALUE_SEGMENTS_SQL),
+    "fact_sales_monthly": (R.fact_sales_monthly_job, R.FACT_SALES_MONTHLY_SQL),
+    "monthly_sales": (R.monthly_sales_job, R.MONTHLY_SALES_SQL),
+    "top_customers": (R.top_customers_job, R.TOP_CUSTOMERS_SQL),
+    "customer_sales": (R.customer_sales_job, R.CUSTOMER_SALES_SQL),
+    "sales_by_country": (R.sales_by_country_job, R.SALES_BY_COUNTRY_SQL),
+    "country_sales": (R.country_sales_job, R.COUNTRY_SALES_SQL),
+    "kpi_report": (R.kpi_report_job, R.KPI_REPORT_SQL),
+    "kpi_report_proc": (R.kpi_report_proc_job, R.KPI_REPORT_PROC_SQL),
+    "sales_by_country_proc": (R.sales_by_country_proc_job, R.SALES_BY_COUNTRY_PROC_SQL),
+}
+
+
+def _check(spark, folder, name):
+    job, sql = CASES[name]
+    con = duck(folder)
+    try:
+        cols, expected = sql_rows(con, sql)
+    except Exception:
+        with pytest.raises(Exception):
+            job(spark, folder).collect()
+        return
+    df = job(spark, folder)
+    assert df.columns == cols
+    got = spark_rows(df)
+    assert len(got) == len(expected)
+    assert normalized(got) == normalized(expected)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_small_tables(spark, small_dir, name):
+    _check(spark, small_dir, name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_odd_tables(spark, odd_dir, name):
+    _check(spark, odd_dir, name)
