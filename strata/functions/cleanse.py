@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, NumericType
 
 UNKNOWN = "Unknown"
 
@@ -138,27 +139,38 @@ def sales_key_of_key_split(c: str | Column) -> Column:
         "", key_part(c, 3), F.lit("-"), key_part(c, 4), F.lit("-"), key_part(c, 5))
 
 
-def _parse_yyyymmdd(text: Column) -> Column:
-    # Impossible calendar dates stop the job whatever the ANSI setting.
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    return F.coalesce(parsed, F.raise_error(F.concat(F.lit("not a calendar date: "), text)).cast("date"))
+def _date_of_number(n: Column) -> Column:
+    # n is a positive eight-digit integer; an impossible calendar date stops
+    # the job whatever the ANSI setting (make_date raises, or gives NULL).
+    year = F.floor(n / 10000).cast("int")
+    month = (F.floor(n / 100) % 100).cast("int")
+    day = (n % 100).cast("int")
+    failure = F.raise_error(F.concat(F.lit("not a calendar date: "), n.cast("string"))).cast("date")
+    return F.coalesce(F.make_date(year, month, day), failure)
 
 
 def date_from_yyyymmdd(c: str | Column) -> Column:
-    """A ``yyyymmdd`` number as a date.
+    """A ``yyyymmdd`` number as a date, computed arithmetically (no text parsing).
 
     NULL, 0 and values that are not eight digits give NULL; an eight-digit
     value that is no calendar date fails the job.
     """
-    c = col(c)
-    eight_digits = c.between(F.lit(10_000_000), F.lit(99_999_999))
-    return F.when(eight_digits, _parse_yyyymmdd(c.cast("bigint").cast("string")))
+    n = col(c).cast("bigint")
+    return F.when(n.between(F.lit(10_000_000), F.lit(99_999_999)), _date_of_number(n))
 
 
 def date_from_eight_chars(c: str | Column) -> Column:
-    """A ``yyyymmdd`` number as a date when its decimal text has eight characters."""
-    text = F.trim(col(c).cast("string"))
-    return F.when(F.length(text) == 8, _parse_yyyymmdd(text))
+    """A ``yyyymmdd`` number as a date when its decimal text has eight characters.
+
+    Eight characters are eight digits, or a minus sign and seven digits; the
+    latter is no calendar date and fails the job.  Other lengths give NULL.
+    """
+    n = col(c).cast("bigint")
+    failure = F.raise_error(F.concat(F.lit("not a calendar date: "), n.cast("string"))).cast("date")
+    return (
+        F.when(n.between(F.lit(10_000_000), F.lit(99_999_999)), _date_of_number(n))
+        .when(n.between(F.lit(-9_999_999), F.lit(-1_000_000)), failure)
+    )
 
 
 def iso_date(c: str | Column) -> Column:
@@ -173,6 +185,25 @@ def date_text(c: str | Column) -> Column:
     return F.when(~text.isin("", "0000-00-00"), text)
 
 
+def as_date(df, c: str) -> Column:
+    """Column ``c`` of ``df`` as a date, whether stored as a date or as ISO text."""
+    return F.col(c) if isinstance(df.schema[c].dataType, DateType) else iso_date(c)
+
+
+def as_money(df, c: str) -> Column:
+    """Column ``c`` of ``df`` as ``decimal(12,2)``, from a number or from text."""
+    if isinstance(df.schema[c].dataType, NumericType):
+        return F.col(c).cast("decimal(12,2)")
+    return money(c)
+
+
+def as_integer(df, c: str, type_name: str = "bigint") -> Column:
+    """Column ``c`` of ``df`` as an integer type, rounding exact decimals."""
+    if isinstance(df.schema[c].dataType, IntegralType):
+        return F.col(c).cast(type_name)
+    return int_from_number(c, type_name)
+
+
 def null_after(c: str | Column, cutoff: str) -> Column:
     """NULL for dates after the fixed ``cutoff`` (``yyyy-MM-dd``), else unchanged."""
     c = col(c)

@@ -1,31 +1,35 @@
 """Dense surrogate keys in a global order, without a single-partition sort.
 
 ``row_number()`` over a window with no partition moves every row into one
-task.  Here rows are range-partitioned on the order (with a random tie
-breaker, so even a key or a group of identical rows holding a large share of
-the table is spread over many partitions), sorted within partitions and
-checkpointed, which fixes both the partitioning and the order.  A small job
-counts the rows of each partition; the running offsets (one number per
-partition) are added to each row's position inside its partition.
+task.  Instead, rows are range-partitioned on the order, with a random tie
+breaker so that even a key (or a group of identical rows) holding a large
+share of the table is spread over many partitions, and sorted within each
+partition.  Each row's partition and position are written with it to a table
+in the shared work folder, which fixes the order for good and survives the
+loss of any executor.  A small aggregate counts the rows of each partition;
+the running offsets (one number per partition) plus a row's position give
+its key.
+
+The input is cached while Spark samples it for the range boundaries, so the
+upstream plan runs once.  The returned DataFrame reads the written table,
+so the optimizer sees its real size when it plans later joins.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.sources.workspace import checkpoint_root
+from strata.sources.workspace import new_work_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id: partition id << 33 | position
 
 
 def _order_columns(order: list[Column | str]) -> list[Column]:
-    cols = []
-    for o in order:
-        cols.append(F.col(o).asc_nulls_last() if isinstance(o, str) else o)
-    return cols
+    return [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
 
 
 def with_dense_key(
@@ -34,33 +38,33 @@ def with_dense_key(
     order: list[Column | str],
     partitions: int | None = None,
     seed: int = 17,
+    path: str | None = None,
 ) -> DataFrame:
     """Add ``name``: 1..N without gaps, following ``order``; ties broken arbitrarily.
 
     ``order`` items are column names (ascending, NULLs last) or sort
-    expressions.  The result is checkpointed to the shared checkpoint folder,
-    so keys stay fixed for every later use of the returned DataFrame and
-    survive executor loss.
+    expressions.  The numbered rows are stored at ``path`` (a fresh folder
+    under the shared checkpoint folder by default), so keys stay fixed for
+    every later use of the returned DataFrame.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = path or new_work_dir(spark, f"keyed-{name}")
+    n = max(1, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
     sort = _order_columns(order) + [F.col("_tie").asc()]
-    ranged = (
-        df.withColumn("_tie", F.rand(seed))
-        .repartitionByRange(max(n, 1), *sort)
-        .sortWithinPartitions(*sort)
-        .drop("_tie")
-        .checkpoint(eager=True)
-    )
-    counts = (
-        ranged.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    )
-    by_part = dict((r["p"], r["count"]) for r in counts)
-    parts = sorted(by_part)
-    starts = [0] + list(accumulate(by_part[p] for p in parts))[:-1]
-    offsets = F.create_map(*[x for p, s in zip(parts, starts) for x in (F.lit(p), F.lit(s))]) \
-        if parts else F.create_map(F.lit(0), F.lit(0))
-    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    key = (offsets[F.spark_partition_id()] + position + F.lit(1)).cast("bigint")
-    return ranged.select(key.alias(name), *ranged.columns)
+    salted = df.withColumn("_tie", F.rand(seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = salted.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+        position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+        (ranged.select(*[F.col(f"`{c}`") for c in df.columns],
+                       F.spark_partition_id().alias("_part"), position.alias("_pos"))
+         .write.mode("errorifexists").parquet(path))
+    finally:
+        salted.unpersist()
+    stored = spark.read.parquet(path)
+    counts = dict((r["_part"], r["count"]) for r in stored.groupBy("_part").count().collect())
+    parts = sorted(counts)
+    starts = [0] + list(accumulate(counts[p] for p in parts))[:-1]
+    pairs = [x for p, s in zip(parts, starts) for x in (F.lit(p), F.lit(s))]
+    offsets = F.create_map(*pairs) if pairs else F.create_map(F.lit(0), F.lit(0))
+    key = (offsets[F.col("_part")] + F.col("_pos") + F.lit(1)).cast("bigint")
+    return stored.select(key.alias(name), *[F.col(f"`{c}`") for c in df.columns])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions import cleanse as C
 from strata.operators.dedup import drop_exact_duplicates, latest_per_key
 from strata.operators.versions import with_rebuilt_end
-from strata.sources.extracts import as_raw, read_extract
+from strata.sources.extracts import read_extract
 
 # Birth dates after this day are treated as unknown in the proc profile.
 BIRTH_DATE_CUTOFF = "2025-03-02"
@@ -112,20 +112,21 @@ def categories_copy(cat: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# star profile (input: raw bronze, see strata.sources.extracts.as_raw)
+# star profile (input: raw bronze as landed from CSV, or the typed extracts;
+# values already typed are used as they are)
 # --------------------------------------------------------------------------
 
 def customers_star(cust: DataFrame) -> DataFrame:
     """Typed and trimmed, gender decoded, a conformed key added; no deduplication."""
     gender = C.decode("cst_gndr", C.GENDER_CODES, default=C.unknown_if_blank("cst_gndr"))
     return cust.select(
-        C.int_from_number("cst_id").alias("cst_id"),
+        C.as_integer(cust, "cst_id").alias("cst_id"),
         C.trimmed("cst_key").alias("cst_key"),
         C.trimmed("cst_firstname").alias("cst_firstname"),
         C.trimmed("cst_lastname").alias("cst_lastname"),
         C.trimmed("cst_marital_status").alias("cst_marital_status"),
         gender.alias("cst_gndr"),
-        C.iso_date("cst_create_date").alias("cst_create_date"),
+        C.as_date(cust, "cst_create_date").alias("cst_create_date"),
         C.trimmed("cst_key").alias("cust_key_std"),
     )
 
@@ -133,13 +134,13 @@ def customers_star(cust: DataFrame) -> DataFrame:
 def products_star(prd: DataFrame) -> DataFrame:
     """Typed and trimmed; category id and sales key from hyphen parts of the raw key."""
     return prd.select(
-        C.int_from_number("prd_id").alias("prd_id"),
+        C.as_integer(prd, "prd_id").alias("prd_id"),
         C.trimmed("prd_key").alias("prd_key"),
         C.trimmed("prd_nm").alias("prd_nm"),
-        C.money("prd_cost").alias("prd_cost"),
+        C.as_money(prd, "prd_cost").alias("prd_cost"),
         C.trimmed("prd_line").alias("prd_line"),
-        C.iso_date("prd_start_dt").alias("prd_start_dt"),
-        C.iso_date("prd_end_dt").alias("prd_end_dt"),
+        C.as_date(prd, "prd_start_dt").alias("prd_start_dt"),
+        C.as_date(prd, "prd_end_dt").alias("prd_end_dt"),
         C.category_of_key_split("prd_key").alias("category_id"),
         C.sales_key_of_key_split("prd_key").alias("prd_sls_key"),
     )
@@ -150,13 +151,13 @@ def sales_star(sales: DataFrame) -> DataFrame:
     return sales.select(
         C.trimmed("sls_ord_num").alias("sls_ord_num"),
         C.trimmed("sls_prd_key").alias("sls_prd_key"),
-        C.int_from_number("sls_cust_id").alias("sls_cust_id"),
+        C.as_integer(sales, "sls_cust_id").alias("sls_cust_id"),
         C.date_from_yyyymmdd("sls_order_dt").alias("order_date"),
         C.date_from_yyyymmdd("sls_ship_dt").alias("ship_date"),
         C.date_from_yyyymmdd("sls_due_dt").alias("due_date"),
-        C.money("sls_sales").alias("sls_sales"),
-        C.int_from_number("sls_quantity", "int").alias("sls_quantity"),
-        C.money("sls_price").alias("sls_price"),
+        C.as_money(sales, "sls_sales").alias("sls_sales"),
+        C.as_integer(sales, "sls_quantity", "int").alias("sls_quantity"),
+        C.as_money(sales, "sls_price").alias("sls_price"),
     )
 
 
@@ -165,7 +166,7 @@ def demographics_star(demo: DataFrame) -> DataFrame:
     return demo.select(
         F.col("cid").alias("raw_cid"),
         C.conform_customer_id("cid").alias("cust_key_std"),
-        C.iso_date("bdate").alias("bdate"),
+        C.as_date(demo, "bdate").alias("bdate"),
         C.unknown_if_blank("gen").alias("gen"),
     )
 
@@ -243,7 +244,7 @@ def locations_kpi(loc: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return as_raw(table, read_extract(spark, folder, table))
+    return read_extract(spark, folder, table)
 
 
 def silver_customers_proc(spark: SparkSession, folder: str) -> DataFrame:
