@@ -13,6 +13,10 @@ its key.
 The input is cached while Spark samples it for the range boundaries, so the
 upstream plan runs once.  The returned DataFrame reads the written table,
 so the optimizer sees its real size when it plans later joins.
+
+Inputs counted at no more than ``single_task_rows`` rows (dimensions of a
+modest warehouse) are numbered by one ``row_number()`` window instead: the
+count bounds what that single task holds, and it saves the write.
 """
 
 from __future__ import annotations
@@ -20,13 +24,16 @@ from __future__ import annotations
 from itertools import accumulate
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.sources.workspace import new_work_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id: partition id << 33 | position
 
+# Largest input numbered inside one task.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def _order_columns(order: list[Column | str]) -> list[Column]:
     return [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
@@ -39,6 +46,7 @@ def with_dense_key(
     partitions: int | None = None,
     seed: int = 17,
     path: str | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name``: 1..N without gaps, following ``order``; ties broken arbitrarily.
 
@@ -48,6 +56,9 @@ def with_dense_key(
     every later use of the returned DataFrame.
     """
     spark = df.sparkSession
+    if single_task_rows > 0 and df.limit(single_task_rows + 1).count() <= single_task_rows:
+        w = Window.orderBy(*_order_columns(order))
+        return df.select(F.row_number().over(w).cast("bigint").alias(name), *[F.col(f"`{c}`") for c in df.columns])
     path = path or new_work_dir(spark, f"keyed-{name}")
     n = max(1, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
     sort = _order_columns(order) + [F.col("_tie").asc()]

@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -170,6 +171,17 @@ def load_gold(spark: SparkSession, wh: Warehouse, profile: str,
     silver = silver if silver is not None else wh.read_layer("silver")
     frames = gold_frames(profile, silver)
     spec = GOLD_OBJECTS[profile]
+    # Several published views read the fact: compute it once per publication.
+    # (The star fact is already a stored, numbered table.)
+    cache = profile != "star"
+    fact = frames["fact_sales"].persist(StorageLevel.MEMORY_AND_DISK) if cache else frames["fact_sales"]
+    if profile == "kpi":
+        frames.update({"fact_sales": fact,
+                       "fact_sales_monthly": R.fact_sales_monthly(fact),
+                       "top_customers": R.top_customers(fact, frames["dim_customers"]),
+                       "sales_by_country": R.sales_by_country(fact, frames["dim_customers"])})
+    else:
+        frames["fact_sales"] = fact
     tables = {n: (lambda n=n: frames[n]) for n, kind, _ in spec if kind == "TABLE"}
     views = {n: (lambda n=n: frames[n]) for n, kind, _ in spec if kind == "VIEW"}
     clustering = {n: keys for n, kind, keys in spec if kind == "TABLE"}
@@ -178,7 +190,11 @@ def load_gold(spark: SparkSession, wh: Warehouse, profile: str,
         if "dim_date" in tables:
             stored = spark.read.parquet(wh.run_path("gold", run_id, "dim_date"))
             require_primary_key(stored, ["date_key"], "gold.dim_date")
-    return _write_layer(wh, "gold", tables, profile, refresh_id, clustering, views, check_date_key)
+    try:
+        return _write_layer(wh, "gold", tables, profile, refresh_id, clustering, views, check_date_key)
+    finally:
+        if cache:
+            fact.unpersist()
 
 
 def read_object(wh: Warehouse, layer: str, name: str) -> DataFrame:
