@@ -16,7 +16,9 @@ so the optimizer sees its real size when it plans later joins.
 
 Inputs counted at no more than ``single_task_rows`` rows (dimensions of a
 modest warehouse) are numbered by one ``row_number()`` window instead: the
-count bounds what that single task holds, and it saves the write.
+count (partial counts per task, never rows) bounds what that single task
+holds, and it saves the write.  Pass ``single_task_rows=0`` for inputs known
+to be large, such as a fact table, to skip the count.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def with_dense_key(
     every later use of the returned DataFrame.
     """
     spark = df.sparkSession
-    if single_task_rows > 0 and df.limit(single_task_rows + 1).count() <= single_task_rows:
+    if single_task_rows > 0 and df.count() <= single_task_rows:
         w = Window.orderBy(*_order_columns(order))
         return df.select(F.row_number().over(w).cast("bigint").alias(name), *[F.col(f"`{c}`") for c in df.columns])
     path = path or new_work_dir(spark, f"keyed-{name}")
