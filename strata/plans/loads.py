@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -73,39 +74,45 @@ def _write_layer(wh: Warehouse, layer: str, tables: dict[str, Callable[[], DataF
                  profile: str, refresh_id: str | None,
                  clustering: dict[str, list[str] | None] | None = None,
                  views: dict[str, Callable[[], DataFrame]] | None = None,
-                 before_publish: Callable[[str], None] | None = None) -> list[tuple[str, int]]:
-    """Write ``tables`` to a staged run, audit each, then publish them with ``views``."""
+                 before_publish: Callable[[str], None] | None = None,
+                 parallel: int = 8) -> list[tuple[str, int]]:
+    """Write ``tables`` to a staged run, audit each, then publish them with ``views``.
+
+    The tables of a layer are independent, so up to ``parallel`` of them are
+    written as concurrent Spark jobs; small tables then share the cluster
+    instead of leaving it idle.  Publication waits for all of them.
+    """
     run_id = new_run_id()
     audit_id = refresh_id or run_id
-    audit, objects, counts = [], [], []
     clustering = clustering or {}
-    try:
-        for name, build in tables.items():
-            started = _now()
-            try:
+
+    def run(name: str, kind: str, build: Callable[[], DataFrame]) -> tuple[dict, int | None, Exception | None]:
+        started = _now()
+        try:
+            if kind == "TABLE":
                 n = wh.write_table(layer, run_id, name, build(), clustering.get(name))
-            except Exception as exc:
-                audit.append(_audit_row(audit_id, layer, name, "failed", None, started, _now(), exc))
-                raise LoadError(f"{layer}.{name}: {exc}") from exc
-            audit.append(_audit_row(audit_id, layer, name, "ok", n, started, _now()))
-            objects.append({"name": name, "kind": "TABLE", "row_count": n})
-            counts.append((name, n))
-        for name, build in (views or {}).items():
-            started = _now()
-            try:
+            else:
                 n = build().count()
-            except Exception as exc:
-                audit.append(_audit_row(audit_id, layer, name, "failed", None, started, _now(), exc))
-                raise LoadError(f"{layer}.{name}: {exc}") from exc
-            audit.append(_audit_row(audit_id, layer, name, "ok", n, started, _now()))
-            objects.append({"name": name, "kind": "VIEW", "row_count": n})
-            counts.append((name, n))
+        except Exception as exc:
+            return _audit_row(audit_id, layer, name, "failed", None, started, _now(), exc), None, exc
+        return _audit_row(audit_id, layer, name, "ok", n, started, _now()), n, None
+
+    work = [(n, "TABLE", b) for n, b in tables.items()] + [(n, "VIEW", b) for n, b in (views or {}).items()]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(work)))) as pool:
+        results = list(pool.map(lambda w: run(*w), work))
+    audit = [r[0] for r in results]
+    failures = [(w[0], r[2]) for w, r in zip(work, results) if r[2] is not None]
+    try:
+        if failures:
+            name, exc = failures[0]
+            raise LoadError(f"{layer}.{name}: {exc}") from exc
         if before_publish is not None:
             before_publish(run_id)
     finally:
         wh.audit(audit)
+    objects = [{"name": w[0], "kind": w[1], "row_count": r[1]} for w, r in zip(work, results)]
     wh.publish(layer, run_id, objects, profile, refresh_id)
-    return counts
+    return [(w[0], r[1]) for w, r in zip(work, results)]
 
 
 def load_bronze(spark: SparkSession, wh: Warehouse, source_dir: str, raw: bool = False,
