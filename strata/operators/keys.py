@@ -62,7 +62,9 @@ def with_dense_key(
         w = Window.orderBy(*_order_columns(order))
         return df.select(F.row_number().over(w).cast("bigint").alias(name), *[F.col(f"`{c}`") for c in df.columns])
     path = path or new_work_dir(spark, f"keyed-{name}")
-    n = max(1, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # At least as many ranges as the input has splits, so ranges stay the size of a split.
+    n = max(1, partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                 df.rdd.getNumPartitions()))
     sort = _order_columns(order) + [F.col("_tie").asc()]
     salted = df.withColumn("_tie", F.rand(seed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -113,7 +113,7 @@ class Warehouse:
         """
         out = df
         if cluster_by:
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            n = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
             keys = [F.col(k).asc_nulls_last() for k in cluster_by]
             out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         # Observed above the range exchange: its sampling pass must not count rows.
