@@ -427,3 +427,18 @@ def refresh_counts_sql(profile: str) -> str:
     silver = _counts_sql(SILVER_QUERIES_SQL[profile], layer="silver")
     cte, gold = GOLD_QUERIES_SQL[profile]
     return f"{cte} {bronze} UNION ALL {silver} UNION ALL {_counts_sql(gold, layer='gold')}"
+
+
+def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
+    """Expose every current object as a temporary view named ``{prefix}{layer}_{name}``.
+
+    Gold views are defined over the current silver tables, so they reflect
+    silver when queried; registering again replaces earlier definitions.
+    """
+    names = []
+    for layer in LAYERS:
+        for o in wh.objects(layer):
+            view = f"{prefix}{layer}_{o['name']}"
+            read_object(wh, layer, o["name"]).createOrReplaceTempView(view)
+            names.append(view)
+    return names

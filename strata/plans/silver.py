@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
+from strata.operators.cleansing import drop_null_keys
 from strata.operators.dedup import drop_exact_duplicates, latest_per_key
 from strata.operators.versions import with_rebuilt_end
 from strata.sources.extracts import read_extract
@@ -34,7 +35,7 @@ SALES_KEY_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id"]
 def customers_proc(cust: DataFrame) -> DataFrame:
     """Latest row per customer id, names trimmed, marital status and gender decoded."""
     latest = latest_per_key(
-        cust.where(F.col("cst_id").isNotNull()), ["cst_id"], "cst_create_date",
+        drop_null_keys(cust, ["cst_id"]), ["cst_id"], "cst_create_date",
         tie_break=CUSTOMER_COLUMNS[1:-1])
     return latest.select(
         "cst_id", "cst_key",
@@ -191,7 +192,7 @@ def categories_star(cat: DataFrame) -> DataFrame:
 
 def customers_kpi(cust: DataFrame) -> DataFrame:
     """Ids required, names trimmed, codes decoded (words accepted), exact duplicates removed."""
-    mapped = cust.where(F.col("cst_id").isNotNull()).select(
+    mapped = drop_null_keys(cust, ["cst_id"]).select(
         "cst_id", "cst_key",
         C.trimmed("cst_firstname").alias("cst_firstname"),
         C.trimmed("cst_lastname").alias("cst_lastname"),
