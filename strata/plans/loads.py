@@ -34,7 +34,8 @@ from strata.plans import silver as _S
 from strata.plans.gold import KpiGold, ProcGold, StarGold
 from strata.sources.csv_extracts import read_raw_extract, read_typed_extract
 from strata.sources.schemas import SOURCE_TABLES
-from strata.sources.workspace import path_exists
+from strata.sources.extracts import read_extracts, read_raw_extracts
+from strata.sources.workspace import new_work_dir, path_exists
 from strata.sources.warehouse import LAYERS, LoadError, Warehouse, error_state, new_run_id
 
 PROFILES = ("proc", "star", "kpi")
@@ -320,12 +321,11 @@ def table_inventory(wh: Warehouse) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _fresh(spark: SparkSession, purpose: str) -> Warehouse:
-    from strata.sources.workspace import new_work_dir
     return Warehouse(spark, new_work_dir(spark, purpose))
 
 
 def _bronze(spark: SparkSession, folder: str, profile: str) -> dict[str, DataFrame]:
-    from strata.sources.extracts import read_extracts, read_raw_extracts
+    """The given tables as bronze: raw (decimals and text) for the star profile, else typed."""
     return read_raw_extracts(spark, folder) if profile == "star" else read_extracts(spark, folder)
 
 

@@ -1,4 +1,7 @@
-"""Hand-built rows through each cleansing branch of the three profiles."""
+"""Hand-built rows through each cleansing branch of the three profiles.
+
+Every customer, product and sales row here is made up for the tests.
+"""
 
 from __future__ import annotations
 
