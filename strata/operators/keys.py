@@ -4,28 +4,26 @@
 task.  Instead, rows are range-partitioned on the order, with a random tie
 breaker so that even a key (or a group of identical rows) holding a large
 share of the table is spread over many partitions, and sorted within each
-partition.  Each row's partition and position are written with it to a table
-in the shared work folder, which fixes the order for good and survives the
-loss of any executor.  A small aggregate counts the rows of each partition;
-the running offsets (one number per partition) plus a row's position give
-its key.
-
-The input is cached while Spark samples it for the range boundaries, so the
-upstream plan runs once.  The returned DataFrame reads the written table,
-so the optimizer sees its real size when it plans later joins.
+partition.  Each row's partition and position are written with it, which
+fixes the order for good; a small aggregate counts the rows of each
+partition, and the running offsets (one number per partition) plus a row's
+position give its key.
 
 Inputs counted at no more than ``single_task_rows`` rows (dimensions of a
-modest warehouse) are numbered by one ``row_number()`` window instead: the
-count (partial counts per task, never rows) bounds what that single task
-holds, and it saves the write.  Pass ``single_task_rows=0`` for inputs known
-to be large, such as a fact table, to skip the count.
+modest warehouse) are numbered by one ``row_number()`` window; the count,
+made of partial counts per task, bounds what that one task holds.  Larger
+inputs are first staged as Parquet in the shared work folder, so the
+upstream plan runs once and the range sampling reads the staged files; pass
+``single_task_rows=0`` for inputs known to be large (a fact table) to skip
+the count.  Either way the numbered rows are stored, so keys stay fixed for
+every later use, survive the loss of any executor, and the optimizer sees
+the real table size when it plans joins (a small dimension is broadcast).
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,33 +51,36 @@ def with_dense_key(
     """Add ``name``: 1..N without gaps, following ``order``; ties broken arbitrarily.
 
     ``order`` items are column names (ascending, NULLs last) or sort
-    expressions.  The numbered rows are stored at ``path`` (a fresh folder
-    under the shared checkpoint folder by default), so keys stay fixed for
-    every later use of the returned DataFrame.
+    expressions.  Work files go to ``path`` (a fresh folder under the shared
+    checkpoint folder by default).
     """
     spark = df.sparkSession
+    path = path or new_work_dir(spark, f"keyed-{name}")
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    sort = _order_columns(order) + [F.col("_tie").asc()]
+
     if single_task_rows > 0 and df.count() <= single_task_rows:
         w = Window.orderBy(*_order_columns(order))
-        return df.select(F.row_number().over(w).cast("bigint").alias(name), *[F.col(f"`{c}`") for c in df.columns])
-    path = path or new_work_dir(spark, f"keyed-{name}")
-    # At least as many ranges as the input has splits, so ranges stay the size of a split.
+        numbered = df.select(F.row_number().over(w).cast("bigint").alias(name), *cols)
+        numbered.write.mode("errorifexists").parquet(f"{path}/keyed")
+        return spark.read.parquet(f"{path}/keyed")
+
+    df.select(*cols, F.rand(seed).alias("_tie")).write.mode("errorifexists").parquet(f"{path}/input")
+    staged = spark.read.parquet(f"{path}/input")
+
+    # At least as many ranges as the staged input has splits, so each range
+    # stays about the size of a split.
     n = max(1, partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                 df.rdd.getNumPartitions()))
-    sort = _order_columns(order) + [F.col("_tie").asc()]
-    salted = df.withColumn("_tie", F.rand(seed)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ranged = salted.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-        position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-        (ranged.select(*[F.col(f"`{c}`") for c in df.columns],
-                       F.spark_partition_id().alias("_part"), position.alias("_pos"))
-         .write.mode("errorifexists").parquet(path))
-    finally:
-        salted.unpersist()
-    stored = spark.read.parquet(path)
+                                 staged.rdd.getNumPartitions()))
+    ranged = staged.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    (ranged.select(*cols, F.spark_partition_id().alias("_part"), position.alias("_pos"))
+     .write.mode("errorifexists").parquet(f"{path}/ranged"))
+    stored = spark.read.parquet(f"{path}/ranged")
     counts = dict((r["_part"], r["count"]) for r in stored.groupBy("_part").count().collect())
     parts = sorted(counts)
     starts = [0] + list(accumulate(counts[p] for p in parts))[:-1]
     pairs = [x for p, s in zip(parts, starts) for x in (F.lit(p), F.lit(s))]
     offsets = F.create_map(*pairs) if pairs else F.create_map(F.lit(0), F.lit(0))
     key = (offsets[F.col("_part")] + F.col("_pos") + F.lit(1)).cast("bigint")
-    return stored.select(key.alias(name), *[F.col(f"`{c}`") for c in df.columns])
+    return stored.select(key.alias(name), *cols)

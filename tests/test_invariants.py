@@ -35,7 +35,7 @@ def test_dense_keys_do_not_depend_on_partitioning(spark, scratch):
 
 def test_hot_group_is_spread_over_partitions(spark, scratch):
     with_dense_key(_hot_rows(spark), "key", ["k", "v"], partitions=8, single_task_rows=0, path=f"{scratch}/k")
-    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/k").groupBy("_part").count().collect()]
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/k/ranged").groupBy("_part").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 2 * (9000 / 8)
 
 
