@@ -11,11 +11,11 @@ position give its key.
 
 Inputs counted at no more than ``single_task_rows`` rows (dimensions of a
 modest warehouse) are numbered by one ``row_number()`` window; the count,
-made of partial counts per task, bounds what that one task holds.  Larger
-inputs are first staged as Parquet in the shared work folder, so the
-upstream plan runs once and the range sampling reads the staged files; pass
+made of partial counts per task, bounds what that one task holds.  Pass
 ``single_task_rows=0`` for inputs known to be large (a fact table) to skip
-the count.  Either way the numbered rows are stored, so keys stay fixed for
+the count.  For the range boundaries Spark samples the input, which re-runs
+only the part of its plan after the last shuffle (for a fact, the scan and
+its broadcast lookups); shuffle outputs upstream are reused.  Either way the numbered rows are stored, so keys stay fixed for
 every later use, survive the loss of any executor, and the optimizer sees
 the real table size when it plans joins (a small dimension is broadcast).
 """
@@ -65,14 +65,13 @@ def with_dense_key(
         numbered.write.mode("errorifexists").parquet(f"{path}/keyed")
         return spark.read.parquet(f"{path}/keyed")
 
-    df.select(*cols, F.rand(seed).alias("_tie")).write.mode("errorifexists").parquet(f"{path}/input")
-    staged = spark.read.parquet(f"{path}/input")
+    salted = df.select(*cols, F.rand(seed).alias("_tie"))
 
-    # At least as many ranges as the staged input has splits, so each range
-    # stays about the size of a split.
+    # At least as many ranges as the input has splits, so each range stays
+    # about the size of a split.
     n = max(1, partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                 staged.rdd.getNumPartitions()))
-    ranged = staged.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+                                 salted.rdd.getNumPartitions()))
+    ranged = salted.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
     position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     (ranged.select(*cols, F.spark_partition_id().alias("_part"), position.alias("_pos"))
      .write.mode("errorifexists").parquet(f"{path}/ranged"))
