@@ -33,19 +33,31 @@ def sales_stream(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
+def _start(writer, every: str | None):
+    # Catch up on everything that has arrived and stop, or keep running.
+    if every is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return None
+    return writer.trigger(processingTime=every).start()
+
+
 def stream_sales_to_silver(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                           files_per_batch: int | None = None) -> None:
-    """Cleanse every file that has arrived and append kept lines to ``table``; then stop."""
+                           files_per_batch: int | None = None, every: str | None = None):
+    """Cleanse arriving files and append kept lines to ``table``.
+
+    Without ``every`` the job processes every file that has arrived and
+    stops; with ``every`` (such as ``"1 minute"``) it keeps running and
+    returns the streaming query.
+    """
     cleansed = S.sales_proc(sales_stream(spark, landing, files_per_batch))
-    query = (
+    writer = (
         cleansed.writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    return _start(writer, every)
 
 
 def monthly_totals(cleansed: DataFrame) -> DataFrame:
@@ -59,21 +71,19 @@ def monthly_totals(cleansed: DataFrame) -> DataFrame:
 
 
 def stream_monthly_sales(spark: SparkSession, landing: str, totals: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> None:
-    """Fold every file that has arrived into the monthly totals; then stop."""
+                         files_per_batch: int | None = None, every: str | None = None):
+    """Fold arriving files into the monthly totals (catch up and stop, or run ``every``)."""
     agg = monthly_totals(S.sales_proc(sales_stream(spark, landing, files_per_batch)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(f"{totals}/batch={batch_id:012d}")
 
-    query = (
+    writer = (
         agg.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    return _start(writer, every)
 
 
 def read_monthly_totals(spark: SparkSession, totals: str) -> DataFrame:
