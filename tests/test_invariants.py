@@ -99,12 +99,16 @@ def test_neighbours_split_a_hot_key(spark, scratch):
     df = spark.range(4000).select(
         F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise((F.col("id") % 97).cast("string")).alias("k"),
         F.col("id").alias("s"))
-    got = with_neighbours(df, "k", [F.col("s").asc()], ["s"], "next", "n_", partitions=8, path=f"{scratch}/n")
+    got = with_neighbours(df, "k", [F.col("s").asc()], ["s"], "next", "n_", partitions=8, path=f"{scratch}/n",
+                          single_task_rows=0)
     w = Window.partitionBy("k").orderBy("s")
     expected = sorted(tuple(r) for r in df.withColumn("n_s", F.lead("s").over(w)).collect())
     assert sorted(tuple(r) for r in got.select("k", "s", "n_s").collect()) == expected
     parts = spark.read.parquet(f"{scratch}/n").where("k = 'hot'").select("_part").distinct().count()
     assert parts >= 3
-    prev = with_neighbours(df, "k", [F.col("s").asc()], ["s"], "prev", "p_", partitions=8, path=f"{scratch}/p")
+    prev = with_neighbours(df, "k", [F.col("s").asc()], ["s"], "prev", "p_", partitions=8, path=f"{scratch}/p",
+                           single_task_rows=0)
     expected = sorted(tuple(r) for r in df.withColumn("p_s", F.lag("s").over(w)).collect())
     assert sorted(tuple(r) for r in prev.select("k", "s", "p_s").collect()) == expected
+    small = with_neighbours(df, "k", [F.col("s").asc()], ["s"], "prev", "p_")
+    assert sorted(tuple(r) for r in small.select("k", "s", "p_s").collect()) == expected
