@@ -53,3 +53,11 @@ def test_sales_lines_are_not_broadcast(spark, small_dir):
                 if "crm_sales_details" in nxt:
                     sales_scan_under_broadcast = True
     assert not sales_scan_under_broadcast
+
+
+def test_small_dimensions_are_broadcast_not_sort_merged(spark, small_dir):
+    for job in (gold.fact_sales_proc_job, gold.fact_sales_kpi_job):
+        df = job(spark, small_dir)
+        df.write.format("noop").mode("overwrite").save()
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text, job.__name__
