@@ -61,6 +61,7 @@ CASES = {
     "kpi_report": (R.kpi_report_job, R.KPI_REPORT_SQL),
     "kpi_report_proc": (R.kpi_report_proc_job, R.KPI_REPORT_PROC_SQL),
     "sales_by_country_proc": (R.sales_by_country_proc_job, R.SALES_BY_COUNTRY_PROC_SQL),
+    "sales_by_product_line": (R.sales_by_product_line_job, R.SALES_BY_PRODUCT_LINE_SQL),
 }
 
 
