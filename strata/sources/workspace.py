@@ -4,14 +4,18 @@ Everything a job writes goes under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), which every executor can reach and which
 survives the loss of any one machine.  Only when no folder is configured and
 the session runs in local mode is a private scratch folder created.
+
+Work folders hold tables that a lazily evaluated result still reads, so they
+stay until the application ends and are removed then.
 """
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,8 +35,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/strata/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder path under the shared checkpoint folder.
+
+    The folder is removed when the application ends.
+    """
+    path = f"{checkpoint_root(spark).rstrip('/')}/strata/{purpose}-{uuid.uuid4().hex[:12]}"
+    atexit.register(_remove_work_dir, spark, path)
+    return path
+
+
+def _remove_work_dir(spark: SparkSession, path: str) -> None:
+    if spark.sparkContext._jsc is None:  # the application has already been stopped
+        return
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a work folder and read back.
+
+    Cuts the lineage with a table that outlives any executor, fixes values
+    that a recomputation could change, and gives the planner a real size.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
