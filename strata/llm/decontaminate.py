@@ -29,9 +29,9 @@ from strata.sources.workspace import stored
 WINDOW = 13  # words
 SLACK = 2  # words a term of a proximity match may be away from its place
 _GAP = 64  # free positions between documents, more than any slack
-_SEGMENT_BYTES = 16 << 20  # text of a segment
+_SEGMENT_BYTES = 4 << 20  # text of a segment
 _BLOCK_BYTES = 4 << 20  # benchmark text searched at once
-_STARTS = 1 << 21  # candidate starts followed at once
+_STARTS = 1 << 20  # candidate starts followed at once
 
 SEGMENT = "docs array<struct<doc_id:long,text_hash:long,n_words:long>>, terms binary, counts binary, positions binary"
 MATCH = "segment long, place int, spans array<struct<start:long,stop:long>>, items array<string>, near array<string>"
@@ -63,7 +63,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part["doc_id"], part["text_hash"], pa.array(sizes)], ["doc_id", "text_hash", "n_words"])
             columns = [pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs)] + [
                 pa.array([a.tobytes()], pa.binary())
-                for a in (distinct, counts.astype(np.int64), positions[order])]
+                for a in (distinct, counts.astype(np.int32), positions[order].astype(np.int32))]
             yield pa.record_batch(columns, ["docs", "terms", "counts", "positions"])
 
 
@@ -108,7 +108,7 @@ def _occurrences(phrases: Phrases, terms: np.ndarray, counts: np.ndarray, positi
         return
     term = np.minimum(np.searchsorted(terms, phrases.terms), len(terms) - 1)
     often = np.where(terms[term] == phrases.terms, counts[term], 0)
-    first = np.cumsum(counts) - counts
+    first = np.cumsum(counts, dtype=np.int64) - counts
     # One sorted list of all postings: a term's number, then the position.
     span = int(positions.max()) + 4 * _GAP
     postings = np.repeat(np.arange(len(terms)), counts) * span + positions
@@ -145,10 +145,10 @@ def _search(batches: Iterator[pa.RecordBatch], phrases: Phrases, slack: int) ->
         ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
         ("items", pa.list_(pa.string())), ("near", pa.list_(pa.string()))])
     for batch in batches:
-        for segment, sizes, *packed in zip(*(batch[c].to_pylist() for c in (
-                "segment", "sizes", "terms", "counts", "positions"))):
-            terms, counts, positions = (np.frombuffer(b, t) for b, t in zip(packed, (np.uint64, np.int64, np.int64)))
-            sizes = np.array(sizes, np.int64)
+        for row in range(len(batch)):
+            segment, sizes = batch["segment"][row].as_py(), np.array(batch["sizes"][row].as_py(), np.int64)
+            terms, counts, positions = (np.frombuffer(batch[c][row].as_py(), t) for c, t in (
+                ("terms", np.uint64), ("counts", np.int32), ("positions", np.int32)))
             first = np.cumsum(sizes + _GAP) - sizes - _GAP
             found: dict[int, tuple[list, set, set]] = {}
             for window, start, exact in _occurrences(phrases, terms, counts, positions, slack):
