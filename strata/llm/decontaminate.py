@@ -106,9 +106,10 @@ def _occurrences(phrases: Phrases, terms: np.ndarray, counts: np.ndarray, positi
     """(window, start position, exact?) of every match in one segment."""
     if not len(terms) or not len(phrases.starts):
         return
+    counts = counts.astype(np.int64)
     term = np.minimum(np.searchsorted(terms, phrases.terms), len(terms) - 1)
     often = np.where(terms[term] == phrases.terms, counts[term], 0)
-    first = np.cumsum(counts, dtype=np.int64) - counts
+    first = np.cumsum(counts) - counts
     # One sorted list of all postings: a term's number, then the position.
     span = int(positions.max()) + 4 * _GAP
     postings = np.repeat(np.arange(len(terms)), counts) * span + positions
