@@ -9,7 +9,12 @@ written whole and the others as revisits that refer to it.
 
 An archive is read in one piece by one task, so archives should hold no more
 than a few hundred MB; any number of them is converted in parallel.  WARC files
-are written through Spark's text writer and so reach any store that Spark does.
+are written through Spark's text writer and so reach any store that Spark does;
+each is compressed as a whole.
+
+Only digests are shuffled to find equal payloads.  Payloads go from the archive
+they were in to the new one, unless there are too many revisits to send to
+every task.
 """
 
 from __future__ import annotations
@@ -137,12 +142,17 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, order: Column |
     NULLs last) is a response and the others are revisits.  Ties go to one of
     them, always the same.  Captures without an HTTP header become resources.
     """
-    captures = stored(read_arc(spark, arc_path), "captures")
+    captures = read_arc(spark, arc_path)
     order = F.col("date") if order is None else order
-    first = stored(captures.groupBy("payload_digest").agg(F.min(F.struct(
-        order.isNull().alias("last"), order.alias("order"), "record_id", "uri", "date")).alias("first")), "first-captures")
-    rows = captures.join(first, "payload_digest")
-    revisit = (F.col("payload_bytes") >= least_bytes) & (F.col("record_id") != F.col("first.record_id"))
+    keys = stored(captures.select("payload_digest", "payload_bytes", F.struct(
+        order.isNull().alias("last"), order.alias("order"), "record_id", "uri", "date").alias("own")), "captures")
+    first = stored(keys.groupBy("payload_digest").agg(F.min("own").alias("first")), "first-captures")
+    revisits = stored(
+        keys.join(first, "payload_digest")
+        .where((F.col("payload_bytes") >= least_bytes) & (F.col("own.record_id") != F.col("first.record_id")))
+        .select("own.record_id", "first"), "revisits")
+    rows = captures.join(revisits, "record_id", "left")
+    revisit = F.col("first").isNotNull()
     block = F.concat("http_header", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
     http = F.length("http_header") > 0
     line = lambda name, *value: F.concat(F.lit(f"{name}: "), *value)
@@ -162,4 +172,5 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, order: Column |
     # Records end with two line ends, which the writer puts after every row.
     record = F.concat(head.cast("binary"), F.lit(_END), block)
     (rows.select(record.cast("string").alias("value")).write
-     .option("lineSep", _END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).text(warc_path))
+     .option("lineSep", _END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE)
+     .text(warc_path, compression="gzip"))
