@@ -28,9 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata.operators.checks import require_primary_key
-from strata.plans import gold as _G
 from strata.plans import reports as R
-from strata.plans import silver as _S
 from strata.plans.gold import KpiGold, ProcGold, StarGold
 from strata.sources.csv_extracts import read_raw_extract, read_typed_extract
 from strata.sources.schemas import SOURCE_TABLES
@@ -67,7 +65,7 @@ def _audit_row(run_id, layer, table, status, rows, started, ended, exc=None) ->
         "row_count": rows, "started_at": started, "ended_at": ended,
         "duration_ms": int(round((ended - started).total_seconds() * 1000)),
         "error_state": None if exc is None else error_state(exc),
-        "error_message": None if exc is None else str(exc)[:4000],
+        "error_message": None if exc is None else str(exc),
     }
 
 
@@ -370,65 +368,6 @@ def load_gold_kpi(spark: SparkSession, folder: str) -> DataFrame:
     return _gold_job(spark, folder, "kpi")
 
 
-# --------------------------------------------------------------------------
-# Row counts of the loads in SQL over tables named after the extracts.
-# --------------------------------------------------------------------------
-
-def _counts_sql(queries: dict[str, str], cte: str = "", layer: str | None = None) -> str:
-    lead = f"'{layer}' AS layer, " if layer else ""
-    body = " UNION ALL ".join(
-        f"SELECT {lead}'{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({q}) AS q{i}"
-        for i, (t, q) in enumerate(queries.items()))
-    return f"{cte} {body}" if cte else body
-
-
-SILVER_QUERIES_SQL = {
-    "proc": {"crm_cust_info": _S.SILVER_CUSTOMERS_PROC_SQL, "crm_prd_info": _S.SILVER_PRODUCTS_PROC_SQL,
-             "crm_sales_details": _S.SILVER_SALES_PROC_SQL, "erp_cust_az12": _S.SILVER_DEMOGRAPHICS_PROC_SQL,
-             "erp_loc_a101": _S.SILVER_LOCATIONS_PROC_SQL, "erp_px_cat_g1v2": _S.SILVER_CATEGORIES_COPY_SQL},
-    "star": {"crm_cust_info": _S.SILVER_CUSTOMERS_STAR_SQL, "crm_prd_info": _S.SILVER_PRODUCTS_STAR_SQL,
-             "crm_sales_details": _S.SILVER_SALES_STAR_SQL, "erp_cust_az12": _S.SILVER_DEMOGRAPHICS_STAR_SQL,
-             "erp_loc_a101": _S.SILVER_LOCATIONS_STAR_SQL, "erp_px_cat_g1v2": _S.SILVER_CATEGORIES_STAR_SQL},
-    "kpi": {"crm_cust_info": _S.SILVER_CUSTOMERS_KPI_SQL, "crm_prd_info": _S.SILVER_PRODUCTS_KPI_SQL,
-            "crm_sales_details": _S.SILVER_SALES_KPI_SQL, "erp_cust_az12": _S.SILVER_DEMOGRAPHICS_KPI_SQL,
-            "erp_loc_a101": _S.SILVER_LOCATIONS_KPI_SQL, "erp_px_cat_g1v2": _S.SILVER_CATEGORIES_COPY_SQL},
-}
-
-GOLD_QUERIES_SQL = {
-    "proc": (f"WITH {_G.PROC_GOLD_CTES_SQL}",
-             {"dim_customers": "SELECT * FROM dim_customers", "dim_products": "SELECT * FROM dim_products",
-              "fact_sales": "SELECT * FROM fact_sales"}),
-    "star": (f"WITH {_G.STAR_GOLD_CTES_SQL}",
-             {"dim_customers": "SELECT * FROM dim_customers", "dim_products": "SELECT * FROM dim_products",
-              "dim_date": "SELECT * FROM dim_date", "fact_sales": "SELECT * FROM fact_sales"}),
-    "kpi": (f"WITH {_G.KPI_GOLD_CTES_SQL}",
-            {"dim_customers": "SELECT * FROM dim_customers", "dim_products": "SELECT * FROM dim_products",
-             "fact_sales": "SELECT * FROM fact_sales",
-             "fact_sales_monthly": "SELECT DISTINCT date_trunc('month', order_date), product_key, customer_key "
-                                   "FROM fact_sales",
-             "top_customers": "SELECT * FROM (SELECT DISTINCT f.customer_key, cu.first_name || ' ' || cu.last_name "
-                              "FROM fact_sales f JOIN dim_customers cu ON cu.customer_key = f.customer_key) "
-                              "LIMIT 10",
-             "sales_by_country": "SELECT DISTINCT cu.country FROM fact_sales f "
-                                 "JOIN dim_customers cu ON cu.customer_key = f.customer_key"}),
-}
-
-LOAD_SILVER_PROC_SQL = _counts_sql(SILVER_QUERIES_SQL["proc"])
-LOAD_SILVER_STAR_SQL = _counts_sql(SILVER_QUERIES_SQL["star"])
-LOAD_SILVER_KPI_SQL = _counts_sql(SILVER_QUERIES_SQL["kpi"])
-LOAD_GOLD_PROC_SQL = _counts_sql(GOLD_QUERIES_SQL["proc"][1], GOLD_QUERIES_SQL["proc"][0])
-LOAD_GOLD_STAR_SQL = _counts_sql(GOLD_QUERIES_SQL["star"][1], GOLD_QUERIES_SQL["star"][0])
-LOAD_GOLD_KPI_SQL = _counts_sql(GOLD_QUERIES_SQL["kpi"][1], GOLD_QUERIES_SQL["kpi"][0])
-
-
-def refresh_counts_sql(profile: str) -> str:
-    """Rows per (layer, table) of an uninterrupted refresh of ``profile``."""
-    bronze = _counts_sql({t: f"SELECT * FROM {t}" for t in SOURCE_TABLES}, layer="bronze")
-    silver = _counts_sql(SILVER_QUERIES_SQL[profile], layer="silver")
-    cte, gold = GOLD_QUERIES_SQL[profile]
-    return f"{cte} {bronze} UNION ALL {silver} UNION ALL {_counts_sql(gold, layer='gold')}"
-
-
 def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
     """Expose every current object as a temporary view named ``{prefix}{layer}_{name}``.
 

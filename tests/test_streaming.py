@@ -32,7 +32,7 @@ def test_sales_stream_restarts_without_loss_or_duplicates(spark, odd_dir, scratc
     assert spark.read.parquet(table).count() == first
     _land(spark, sales, landing, parts[2:])
     ST.stream_sales_to_silver(spark, landing, table, ckpt, files_per_batch=1)
-    expected = duck(odd_dir).execute(S.SILVER_SALES_PROC_SQL).fetchall()
+    expected = spark_rows(S.silver_sales_proc(spark, odd_dir))
     assert normalized(spark_rows(spark.read.parquet(table))) == normalized(expected)
 
 
@@ -47,9 +47,8 @@ def test_monthly_totals_count_late_lines_once(spark, odd_dir, scratch):
     _land(spark, sales, landing, parts[1:])
     ST.stream_monthly_sales(spark, landing, totals, ckpt, files_per_batch=1)
     ST.stream_monthly_sales(spark, landing, totals, ckpt)
-    expected = duck(odd_dir).execute(
-        f"SELECT CAST(date_trunc('month', sls_order_dt) AS DATE), sum(sls_sales), sum(sls_quantity), count(*) "
-        f"FROM ({S.SILVER_SALES_PROC_SQL}) t GROUP BY 1").fetchall()
+    expected = spark_rows(S.silver_sales_proc(spark, odd_dir).groupBy(F.trunc("sls_order_dt", "month")).agg(
+        F.sum("sls_sales"), F.sum("sls_quantity"), F.count("*")))
     assert normalized(spark_rows(ST.read_monthly_totals(spark, totals))) == normalized(expected)
 
 
@@ -91,7 +90,7 @@ def test_customer_upsert_equals_latest_per_id(spark, odd_dir, scratch):
 
 def test_product_history_merge_equals_rebuilt_history(spark, odd_dir, scratch):
     prd = read_extract(spark, odd_dir, "crm_prd_info")
-    expected = normalized(duck(odd_dir).execute(S.SILVER_PRODUCTS_PROC_SQL).fetchall())
+    expected = normalized(spark_rows(S.silver_products_proc(spark, odd_dir)))
     for seed, n in ((1, 2), (3, 4)):
         table = f"{scratch}/products-{seed}"
         batches = _split(prd, n, seed)
