@@ -30,7 +30,7 @@ from strata.llm.text import read_table, slices
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 _WORD_END = "</w>"
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 250_000
 _NO_RANK = np.iinfo(np.int64).max
 
 
