@@ -1,39 +1,31 @@
-"""Dense surrogate keys in a global order, without a single-partition sort.
+"""Surrogate keys without a single-partition sort.
 
 ``row_number()`` over a window with no partition moves every row into one
-task.  Instead, rows are range-partitioned on the order, with a random tie
-breaker so that even a key (or a group of identical rows) holding a large
-share of the table is spread over many partitions, and sorted within each
-partition.  Each row's partition and position are written with it, which
-fixes the order for good; a small aggregate counts the rows of each
-partition, and the running offsets (one number per partition) plus a row's
-position give its key.
-
-Inputs counted at no more than ``single_task_rows`` rows (dimensions of a
-modest warehouse) are numbered by one ``row_number()`` window; the count,
-made of partial counts per task, bounds what that one task holds.  Pass
-``single_task_rows=0`` for inputs known to be large (a fact table) to skip
-the count.  For the range boundaries Spark samples the input, which re-runs
-only the part of its plan after the last shuffle (for a fact, the scan and
-its broadcast lookups); shuffle outputs upstream are reused.  Either way the numbered rows are stored, so keys stay fixed for
-every later use, survive the loss of any executor, and the optimizer sees
-the real table size when it plans joins (a small dimension is broadcast).
+task.  :func:`with_dense_key` instead range-partitions the rows on the order,
+with a random tie breaker so that even a key (or a group of identical rows)
+holding a large share of the table is spread over many partitions, and sorts
+each partition.  A row's key is its position in its partition plus the number
+of rows in the partitions before it, which a small stored table holds.
+
+The input is written first, so its joins run once although range boundaries
+are sampled.  The ranged rows are written too: that fixes each row's position
+for every later use and survives the loss of any executor.  Adaptive execution
+merges small ranges, so a small table is numbered by few tasks and a large one
+by as many as ``spark.sql.shuffle.partitions`` allows.
+
+:func:`with_row_id` gives unique keys in no order, in one pass; reports that
+join on a key but do not return it need no more.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.sources.workspace import new_work_dir
+from strata.sources.workspace import new_work_dir, stored
 
 _POSITION_BITS = 33  # monotonically_increasing_id: partition id << 33 | position
 
-# Largest input numbered inside one task.
-SINGLE_TASK_ROWS = 1_000_000
-
 
 def _order_columns(order: list[Column | str]) -> list[Column]:
     return [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
@@ -46,40 +38,35 @@ def with_dense_key(
     partitions: int | None = None,
     seed: int = 17,
     path: str | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name``: 1..N without gaps, following ``order``; ties broken arbitrarily.
 
     ``order`` items are column names (ascending, NULLs last) or sort
     expressions.  Work files go to ``path`` (a fresh folder under the shared
-    checkpoint folder by default).
+    checkpoint folder by default).  ``partitions`` fixes the number of ranges.
     """
     spark = df.sparkSession
     path = path or new_work_dir(spark, f"keyed-{name}")
     cols = [F.col(f"`{c}`") for c in df.columns]
-    sort = _order_columns(order) + [F.col("_tie").asc()]
 
-    if single_task_rows > 0 and df.count() <= single_task_rows:
-        w = Window.orderBy(*_order_columns(order))
-        numbered = df.select(F.row_number().over(w).cast("bigint").alias(name), *cols)
-        numbered.write.mode("errorifexists").parquet(f"{path}/keyed")
-        return spark.read.parquet(f"{path}/keyed")
-
-    salted = df.select(*cols, F.rand(seed).alias("_tie"))
-
-    # At least as many ranges as the input has splits, so each range stays
-    # about the size of a split.
-    n = max(1, partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                 salted.rdd.getNumPartitions()))
-    ranged = salted.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    df.select(*cols, F.rand(seed).alias("_tie")).write.parquet(f"{path}/rows")
+    sort = _order_columns(order) + [F.col("_tie").asc()]
+    ranges = [partitions] if partitions else []
+    ranged = spark.read.parquet(f"{path}/rows").repartitionByRange(*ranges, *sort).sortWithinPartitions(*sort)
     position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    (ranged.select(*cols, F.spark_partition_id().alias("_part"), position.alias("_pos"))
-     .write.mode("errorifexists").parquet(f"{path}/ranged"))
-    stored = spark.read.parquet(f"{path}/ranged")
-    counts = dict((r["_part"], r["count"]) for r in stored.groupBy("_part").count().collect())
-    parts = sorted(counts)
-    starts = [0] + list(accumulate(counts[p] for p in parts))[:-1]
-    pairs = [x for p, s in zip(parts, starts) for x in (F.lit(p), F.lit(s))]
-    offsets = F.create_map(*pairs) if pairs else F.create_map(F.lit(0), F.lit(0))
-    key = (offsets[F.col("_part")] + F.col("_pos") + F.lit(1)).cast("bigint")
-    return stored.select(key.alias(name), *cols)
+    ranged.select(*cols, F.spark_partition_id().alias("_part"), position.alias("_pos")).write.parquet(f"{path}/ranged")
+    rows = spark.read.parquet(f"{path}/ranged")
+
+    # One row per range: this window holds no more rows than there were tasks.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    (rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+     .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+     .write.parquet(f"{path}/offsets"))
+    key = (F.col("_before") + F.col("_pos") + F.lit(1)).cast("bigint")
+    return rows.join(spark.read.parquet(f"{path}/offsets"), "_part").select(key.alias(name), *cols)
+
+
+def with_row_id(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: unique, but neither dense nor ordered; the rows are stored, so ids stay fixed."""
+    return stored(df.select(F.monotonically_increasing_id().alias(name), *[F.col(f"`{c}`") for c in df.columns]),
+                  f"identified-{name}")

@@ -7,10 +7,8 @@ which splits a hot key over several partitions, and stored with their
 partition number.  Neighbours are then found inside each (partition, key)
 group; the rows at a group's edge take their neighbour from the adjacent
 group of the same key, looked up through a small table with one row per
-(partition, key) group.
-
-An input counted at no more than ``single_task_rows`` rows uses the plain
-window: no key can then hold more rows than that bound.
+(partition, key) group.  Adaptive execution merges small ranges, so a small
+input takes few tasks.
 """
 
 from __future__ import annotations
@@ -21,28 +19,21 @@ from pyspark.sql import functions as F
 from strata.sources.workspace import new_work_dir
 
 
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def with_neighbours(df: DataFrame, key: str, order: list[Column], values: list[str], direction: str,
                     prefix: str, seed: int = 23, partitions: int | None = None,
-                    path: str | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                    path: str | None = None) -> DataFrame:
     """Add ``prefix + v`` for each of ``values``: the value on the next (``direction="next"``)
     or previous (``"prev"``) row of the same ``key`` in ``order``; NULL at the ends.
 
     Rows with equal order values are ordered arbitrarily among themselves.
     """
     step = F.lead if direction == "next" else F.lag
-    if single_task_rows > 0 and df.count() <= single_task_rows:
-        w = Window.partitionBy(key).orderBy(*order)
-        return df.select("*", *[step(F.col(v)).over(w).alias(prefix + v) for v in values])
-
     spark = df.sparkSession
     path = path or new_work_dir(spark, "neighbours")
-    n = max(1, partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions()))
+    ranges = [partitions] if partitions else []
     sort = [F.col(key).asc_nulls_last()] + order + [F.col("_tie").asc()]
     (df.withColumn("_tie", F.rand(seed))
-     .repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+     .repartitionByRange(*ranges, *sort).sortWithinPartitions(*sort)
      .withColumn("_part", F.spark_partition_id())
      .write.mode("errorifexists").parquet(path))
     rows = spark.read.parquet(path)

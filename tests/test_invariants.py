@@ -25,16 +25,16 @@ def test_dense_keys_do_not_depend_on_partitioning(spark, scratch):
     results = []
     for i, parts in enumerate((3, 16)):
         keyed = with_dense_key(df.repartition(parts + 1), "key", ["k", "v"], partitions=parts,
-                               single_task_rows=0, path=f"{scratch}/k{i}")
+                               path=f"{scratch}/k{i}")
         results.append(sorted((r.key, r.k, r.v) for r in keyed.collect()))
-    window = with_dense_key(df, "key", ["k", "v"])
-    results.append(sorted((r.key, r.k, r.v) for r in window.collect()))
+    merged = with_dense_key(df, "key", ["k", "v"])
+    results.append(sorted((r.key, r.k, r.v) for r in merged.collect()))
     assert results[0] == results[1] == results[2]
     assert [r[0] for r in results[0]] == list(range(1, 9001))
 
 
 def test_hot_group_is_spread_over_partitions(spark, scratch):
-    with_dense_key(_hot_rows(spark), "key", ["k", "v"], partitions=8, single_task_rows=0, path=f"{scratch}/k")
+    with_dense_key(_hot_rows(spark), "key", ["k", "v"], partitions=8, path=f"{scratch}/k")
     sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/k/ranged").groupBy("_part").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 2 * (9000 / 8)
 
@@ -99,15 +99,13 @@ def test_neighbours_split_a_hot_key(spark, scratch):
     df = spark.range(4000).select(
         F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise((F.col("id") % 97).cast("string")).alias("k"),
         F.col("id").alias("s"))
-    got = with_neighbours(df, "k", [F.col("s").asc()], ["s"], "next", "n_", partitions=8, path=f"{scratch}/n",
-                          single_task_rows=0)
+    got = with_neighbours(df, "k", [F.col("s").asc()], ["s"], "next", "n_", partitions=8, path=f"{scratch}/n")
     w = Window.partitionBy("k").orderBy("s")
     expected = sorted(tuple(r) for r in df.withColumn("n_s", F.lead("s").over(w)).collect())
     assert sorted(tuple(r) for r in got.select("k", "s", "n_s").collect()) == expected
     parts = spark.read.parquet(f"{scratch}/n").where("k = 'hot'").select("_part").distinct().count()
     assert parts >= 3
-    prev = with_neighbours(df, "k", [F.col("s").asc()], ["s"], "prev", "p_", partitions=8, path=f"{scratch}/p",
-                           single_task_rows=0)
+    prev = with_neighbours(df, "k", [F.col("s").asc()], ["s"], "prev", "p_", partitions=8, path=f"{scratch}/p")
     expected = sorted(tuple(r) for r in df.withColumn("p_s", F.lag("s").over(w)).collect())
     assert sorted(tuple(r) for r in prev.select("k", "s", "p_s").collect()) == expected
     small = with_neighbours(df, "k", [F.col("s").asc()], ["s"], "prev", "p_")
