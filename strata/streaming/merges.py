@@ -1,11 +1,15 @@
 """Incremental merges of arriving CRM batches into stored silver tables.
 
-Stored tables are Parquet folders partitioned by a hash bucket of their key.
-A merge reads only the buckets the batch touches, computes their new content
-and replaces just those buckets (dynamic partition overwrite), so a small
-batch does not rewrite a large table.  The new content is checkpointed
-before the overwrite, which cuts its lineage to the files being replaced.
-Merges are idempotent: replaying a batch leaves the table as it was, and
+A stored table is a Parquet folder partitioned by a hash bucket of its key.  A
+merge reads only the buckets the batch touches, computes their new content and
+replaces just those (dynamic partition overwrite).  The new content is
+checkpointed first, which cuts its lineage to the files being replaced.
+
+The number of buckets is part of the folder's name.  When buckets have grown
+past ``BUCKET_BYTES``, the table is rewritten with four times as many in a new
+folder, which readers take once it is complete; the smaller one stays as it was.
+
+Merges are idempotent: a batch delivered again leaves the table as it was, and
 re-running a merge after a failure completes it.
 
 * :func:`upsert_customers` keeps the latest record per customer id.
@@ -17,15 +21,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
+from strata.operators.dedup import latest_per_key
 from strata.operators.versions import with_rebuilt_end
-from strata.sources.workspace import checkpoint_root, path_exists
+from strata.sources.workspace import checkpoint_root, folder_bytes, path_exists
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+FIRST_BUCKETS = 16
+BUCKET_BYTES = 16 << 20
 
 CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname",
                     "cst_marital_status", "cst_gndr", "cst_create_date"]
@@ -33,34 +39,54 @@ PRODUCT_COLUMNS = ["prd_id", "cat_id", "sls_prd_key", "prd_nm", "prd_cost", "prd
                    "prd_start_dt", "prd_end_dt"]
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
+def _bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def _current_folder(spark: SparkSession, table: str) -> tuple[str, int] | None:
+    """The table's complete folder with the most buckets, and their number."""
+    found, buckets = None, FIRST_BUCKETS
+    while path_exists(spark, f"{table}/buckets-{buckets}"):
+        if path_exists(spark, f"{table}/buckets-{buckets}/_SUCCESS"):
+            found = f"{table}/buckets-{buckets}", buckets
+        buckets *= 4
+    return found
+
+
+def _write_buckets(rows: DataFrame, folder: str, replace: str) -> None:
+    # Rebalancing gives each bucket few files and splits one that a hot key fills.
+    # A "static" write replaces the whole folder and marks it as complete.
+    (rows.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", replace)
+     .partitionBy(BUCKET).parquet(folder))
+
+
 def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str,
-               merge: Callable[[DataFrame, DataFrame], DataFrame],
-               buckets: int = DEFAULT_BUCKETS) -> None:
+               merge: Callable[[DataFrame, DataFrame], DataFrame], bucket_bytes: int = BUCKET_BYTES) -> None:
     """Replace the buckets of ``table`` touched by ``batch`` with ``merge(stored, batch)``.
 
     ``merge`` receives the stored rows and the batch rows of the touched
     buckets (both with the bucket column) and returns their new rows.
     """
     checkpoint_root(spark)
-    batch = batch.withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    touched = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
+    folder, buckets = _current_folder(spark, table) or (f"{table}/buckets-{FIRST_BUCKETS}", FIRST_BUCKETS)
+    batch = batch.withColumn(BUCKET, _bucket_of(key, buckets))
+    complete = path_exists(spark, f"{folder}/_SUCCESS")
+    if complete:
+        touched = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
+        stored = spark.read.schema(batch.schema).parquet(folder).where(F.col(BUCKET).isin(touched))
     else:
         stored = spark.createDataFrame([], batch.schema)
-    merged = merge(stored, batch).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
+    _write_buckets(merge(stored, batch).checkpoint(eager=True), folder, "dynamic" if complete else "static")
+    if folder_bytes(spark, folder) > buckets * bucket_bytes:
+        rows = spark.read.parquet(folder).withColumn(BUCKET, _bucket_of(key, buckets * 4))
+        _write_buckets(rows, f"{table}/buckets-{buckets * 4}", "static")
 
 
 def read_merged(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(table).select(*columns)
+    current = _current_folder(spark, table)
+    if current is None:
+        raise LookupError(f"nothing has been merged into {table}")
+    return spark.read.parquet(current[0]).select(*columns)
 
 
 # --------------------------------------------------------------------------
@@ -80,24 +106,19 @@ def cleanse_customer_records(records: DataFrame) -> DataFrame:
 
 
 def _latest_customers(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    # Arriving records replace a stored one when their date is later or NULL;
-    # on an equal date the stored record stays.
-    both = stored.withColumn("_new", F.lit(0)).unionByName(arriving.withColumn("_new", F.lit(1)))
-    d = F.col("cst_create_date")
-    prefer = F.when(d.isNull(), F.col("_new")).otherwise(1 - F.col("_new"))
-    w = Window.partitionBy("cst_id").orderBy(d.isNull().desc(), d.desc(), prefer.desc(),
-                                             *[F.col(c).asc_nulls_last() for c in CUSTOMER_COLUMNS[1:-1]])
-    return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_new")
-
-
-def upsert_customers(spark: SparkSession, table: str, records: DataFrame,
-                     buckets: int = DEFAULT_BUCKETS) -> None:
+    # A total order of the records: which one stays depends on neither batches nor repeats.
+    return latest_per_key(stored.unionByName(arriving), ["cst_id"], "cst_create_date",
+                          tie_break=CUSTOMER_COLUMNS[1:-1])
+
+
+def upsert_customers(spark: SparkSession, table: str, records: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> None:
     """Merge raw CRM customer records into the silver customer ``table`` by ``cst_id``.
 
     Records with a NULL id are ignored; a new id is inserted; a known id's
-    row is replaced by a record with a later or NULL creation date.
+    row is replaced by a record with a later or NULL creation date.  Records
+    of one date are ranked by their other columns.
     """
-    merge_into(spark, table, cleanse_customer_records(records), "cst_id", _latest_customers, buckets)
+    merge_into(spark, table, cleanse_customer_records(records), "cst_id", _latest_customers, bucket_bytes)
 
 
 def read_customers(spark: SparkSession, table: str) -> DataFrame:
@@ -121,20 +142,21 @@ def cleanse_product_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def _redated_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    # Arriving versions replace stored rows with the same (prd_id, prd_key);
-    # every version of a touched key is then re-dated.
-    ident = ["prd_id", "prd_key"]
-    ids = arriving.select(*ident).distinct()
-    kept = stored.drop("prd_end_dt").join(ids, [stored[c].eqNullSafe(ids[c]) for c in ident], "left_anti")
-    versions = kept.unionByName(arriving)
-    return with_rebuilt_end(versions, "prd_key", "prd_start_dt", "prd_end_dt", tie_break=["prd_id"])
+def merge_product_versions(spark: SparkSession, table: str, records: DataFrame, batch_id: str,
+                           bucket_bytes: int = BUCKET_BYTES) -> None:
+    """Merge raw product versions into the product history ``table``, re-dating neighbours.
 
-
-def merge_product_versions(spark: SparkSession, table: str, records: DataFrame,
-                           buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge raw product versions into the product history ``table``, re-dating neighbours."""
-    merge_into(spark, table, cleanse_product_versions(records), "prd_key", _redated_versions, buckets)
+    Every row of a new batch is added, equal ones too.  ``batch_id`` names the
+    delivery: the same batch delivered again replaces its own rows.
+    """
+    def redated(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+        versions = stored.where(F.col("_batch") != batch_id).unionByName(arriving)
+        return with_rebuilt_end(versions, "prd_key", "prd_start_dt", "prd_end_dt", tie_break=[
+            "prd_id", "prd_nm", "prd_cost", "prd_line"])
+
+    batch = cleanse_product_versions(records).select(
+        "*", F.lit(None).cast("date").alias("prd_end_dt"), F.lit(batch_id).alias("_batch"))
+    merge_into(spark, table, batch, "prd_key", redated, bucket_bytes)
 
 
 def read_product_history(spark: SparkSession, table: str) -> DataFrame:

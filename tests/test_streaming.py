@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import functions as F
 
 from strata.plans import silver as S
@@ -78,9 +81,9 @@ def test_customer_upsert_equals_latest_per_id(spark, odd_dir, scratch):
         table = f"{scratch}/customers-{seed}"
         batches = _split(cust, n, seed)
         for b in batches:
-            M.upsert_customers(spark, table, b, buckets=8)
+            M.upsert_customers(spark, table, b)
         before = normalized(spark_rows(M.read_customers(spark, table)))
-        M.upsert_customers(spark, table, batches[0], buckets=8)
+        M.upsert_customers(spark, table, batches[0])
         after = spark_rows(M.read_customers(spark, table))
         assert normalized(after) == before
         assert len(after) == len(candidates)
@@ -88,13 +91,65 @@ def test_customer_upsert_equals_latest_per_id(spark, odd_dir, scratch):
             assert tuple(normalized([r])[0]) in candidates[r[0]]
 
 
+def _in_file_order(df, rows):
+    placed = df.select("*", F.floor(F.monotonically_increasing_id() / rows).alias("_run"))
+    runs = [r["_run"] for r in placed.select("_run").distinct().orderBy("_run").collect()]
+    return [placed.where(F.col("_run") == r).drop("_run") for r in runs]
+
+
 def test_product_history_merge_equals_rebuilt_history(spark, odd_dir, scratch):
-    prd = read_extract(spark, odd_dir, "crm_prd_info")
+    prd = read_extract(spark, odd_dir, "crm_prd_info").coalesce(1)
     expected = normalized(spark_rows(S.silver_products_proc(spark, odd_dir)))
-    for seed, n in ((1, 2), (3, 4)):
-        table = f"{scratch}/products-{seed}"
-        batches = _split(prd, n, seed)
-        for b in batches:
-            M.merge_product_versions(spark, table, b, buckets=4)
-        M.merge_product_versions(spark, table, batches[-1], buckets=4)
+    for case, batches in enumerate((_in_file_order(prd, 30), _split(prd, 3, 3))):
+        table = f"{scratch}/products-{case}"
+        for i, b in enumerate(batches):
+            M.merge_product_versions(spark, table, b, f"delivery {i}")
+        for i in (0, len(batches) - 1):
+            M.merge_product_versions(spark, table, batches[i], f"delivery {i}")
         assert normalized(spark_rows(M.read_product_history(spark, table))) == expected
+
+
+VERSION = "prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, prd_start_dt date, prd_end_dt date"
+
+
+def test_versions_with_one_id_and_equal_rows_are_all_kept(spark, scratch):
+    # Made-up versions for the test.
+    def batch(*starts):
+        return spark.createDataFrame([(1, "AB-CD-X-1", "Bell", 3, "R", dt.date(s, 7, 1), None) for s in starts], VERSION)
+    M.merge_product_versions(spark, scratch, batch(2020), "a")
+    M.merge_product_versions(spark, scratch, batch(2021, 2021), "b")
+    M.merge_product_versions(spark, scratch, batch(2020), "a")
+    got = sorted((r.prd_start_dt.year, str(r.prd_end_dt)) for r in M.read_product_history(spark, scratch).collect())
+    assert got == [(2020, "2021-06-30"), (2021, "2021-06-30"), (2021, "None")]
+
+
+CUSTOMER = ("cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
+            "cst_marital_status string, cst_gndr string, cst_create_date date")
+
+
+def _customers(spark, ids, name="Ann"):
+    # Made-up customers for the test.
+    return spark.createDataFrame([(i, f"CX{i}", name, "Lee", "S", "F", None) for i in ids], CUSTOMER)
+
+
+def test_an_earlier_batch_delivered_again_changes_no_tie(spark, scratch):
+    first, second = _customers(spark, [1], "Ann"), _customers(spark, [1], "Bea")
+    M.upsert_customers(spark, scratch, first)
+    M.upsert_customers(spark, scratch, second)
+    before = M.read_customers(spark, scratch).collect()
+    for batch in (first, second, first):
+        M.upsert_customers(spark, scratch, batch)
+        assert M.read_customers(spark, scratch).collect() == before
+
+
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_a_small_batch_rewrites_few_files_and_a_grown_table_gets_more_buckets(spark, scratch):
+    M.upsert_customers(spark, scratch, _customers(spark, range(400)), bucket_bytes=100)
+    assert sorted(d for d in os.listdir(scratch) if d.startswith("buckets")) == ["buckets-16", "buckets-64"]
+    before = _files(f"{scratch}/buckets-64")
+    M.upsert_customers(spark, scratch, _customers(spark, [7, 1000]))
+    assert len(before - _files(f"{scratch}/buckets-64")) <= 2
+    assert M.read_customers(spark, scratch).count() == 401
