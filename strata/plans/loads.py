@@ -2,9 +2,10 @@
 
 * ``load_bronze`` lands the six extracts (typed or raw) as bronze tables.
 * ``load_silver`` rebuilds the six silver tables of a profile from bronze.
-* ``load_gold`` publishes the gold model of a profile: views over silver for
-  the proc and kpi profiles (recomputed when read), clustered tables for the
-  star profile, whose date key is checked before publication.
+* ``load_gold`` publishes the gold model of a profile.  The proc views are
+  computed once per publication, so their surrogate keys stay as published; the
+  kpi views follow the latest kpi silver whenever they are read; the star
+  tables are clustered by their lookup keys.
 * ``refresh_warehouse`` runs the three in order and resumes an interrupted
   refresh from the first layer it had not yet published.
 
@@ -12,17 +13,17 @@ Every layer writes into a staged run and publishes all of its tables at once
 (:class:`strata.sources.warehouse.Warehouse`), so readers never see half a
 layer and a failure leaves the previous layer readable.  Each table written
 is recorded in the audit table with its row count and wall-clock timing; a
-failure is recorded with the engine's error class and message, then raised
-again.
+failure, also of a table's check, is recorded with the engine's error class and
+message, and the error is raised again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -33,8 +34,8 @@ from strata.plans.gold import KpiGold, ProcGold, StarGold
 from strata.sources.csv_extracts import read_raw_extract, read_typed_extract
 from strata.sources.schemas import SOURCE_TABLES
 from strata.sources.extracts import read_extracts, read_raw_extracts
-from strata.sources.workspace import new_work_dir, path_exists
-from strata.sources.warehouse import LAYERS, LoadError, Warehouse, error_state, new_run_id
+from strata.sources.workspace import file_states, new_work_dir, path_exists
+from strata.sources.warehouse import LAYERS, Warehouse, error_state, new_run_id
 
 PROFILES = ("proc", "star", "kpi")
 
@@ -70,52 +71,53 @@ def _audit_row(run_id, layer, table, status, rows, started, ended, exc=None) ->
 
 
 def _write_layer(wh: Warehouse, layer: str, tables: dict[str, Callable[[], DataFrame]],
-                 profile: str, refresh_id: str | None,
+                 profile: str, refresh_id: str | None, attempt_id: str | None,
+                 source_run: str | None = None,
                  clustering: dict[str, list[str] | None] | None = None,
                  views: dict[str, Callable[[], DataFrame]] | None = None,
-                 before_publish: Callable[[str], None] | None = None,
+                 stored_views: bool = False,
+                 checks: dict[str, Callable[[DataFrame], None]] | None = None,
                  parallel: int = 8) -> list[tuple[str, int]]:
     """Write ``tables`` to a staged run, audit each, then publish them with ``views``.
 
     The tables of a layer are independent, so up to ``parallel`` of them are
     written as concurrent Spark jobs; small tables then share the cluster
-    instead of leaving it idle.  Publication waits for all of them.
+    instead of leaving it idle.  Publication waits for all of them.  ``checks``
+    get a table as written and raise an error to stop the load.
     """
     run_id = new_run_id()
-    audit_id = refresh_id or run_id
-    clustering = clustering or {}
+    audit_id = attempt_id or run_id
+    clustering, checks = clustering or {}, checks or {}
 
-    def run(name: str, kind: str, build: Callable[[], DataFrame]) -> tuple[dict, int | None, Exception | None]:
+    def run(name: str, keep: bool, build: Callable[[], DataFrame]) -> tuple[dict, int | None, Exception | None]:
         started = _now()
         try:
-            if kind == "TABLE":
+            if keep:
                 n = wh.write_table(layer, run_id, name, build(), clustering.get(name))
+                if name in checks:
+                    checks[name](wh.spark.read.parquet(wh.run_path(layer, run_id, name)))
             else:
                 n = build().count()
         except Exception as exc:
             return _audit_row(audit_id, layer, name, "failed", None, started, _now(), exc), None, exc
         return _audit_row(audit_id, layer, name, "ok", n, started, _now()), n, None
 
-    work = [(n, "TABLE", b) for n, b in tables.items()] + [(n, "VIEW", b) for n, b in (views or {}).items()]
+    work = [(n, "TABLE", True, b) for n, b in tables.items()]
+    work += [(n, "VIEW", stored_views, b) for n, b in (views or {}).items()]
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(work)))) as pool:
-        results = list(pool.map(lambda w: run(*w), work))
-    audit = [r[0] for r in results]
-    failures = [(w[0], r[2]) for w, r in zip(work, results) if r[2] is not None]
-    try:
-        if failures:
-            name, exc = failures[0]
-            raise LoadError(f"{layer}.{name}: {exc}") from exc
-        if before_publish is not None:
-            before_publish(run_id)
-    finally:
-        wh.audit(audit)
-    objects = [{"name": w[0], "kind": w[1], "row_count": r[1]} for w, r in zip(work, results)]
-    wh.publish(layer, run_id, objects, profile, refresh_id)
+        results = list(pool.map(lambda w: run(w[0], w[2], w[3]), work))
+    wh.audit([r[0] for r in results])
+    for (name, *_), (_, _, exc) in zip(work, results):
+        if exc is not None:
+            exc.add_note(f"while loading {layer}.{name}")
+            raise exc
+    objects = [{"name": w[0], "kind": w[1], "stored": w[2], "row_count": r[1]} for w, r in zip(work, results)]
+    wh.publish(layer, run_id, objects, profile, refresh_id, source_run)
     return [(w[0], r[1]) for w, r in zip(work, results)]
 
 
 def load_bronze(spark: SparkSession, wh: Warehouse, source_dir: str, raw: bool = False,
-                profile: str = "proc", refresh_id: str | None = None,
+                profile: str = "proc", refresh_id: str | None = None, attempt_id: str | None = None,
                 paths: dict[str, str] | None = None) -> list[tuple[str, int]]:
     """Land the six extracts ``{source_dir}/{table}.csv`` as bronze tables.
 
@@ -127,7 +129,7 @@ def load_bronze(spark: SparkSession, wh: Warehouse, source_dir: str, raw: bool =
     paths = paths or {t: f"{source_dir.rstrip('/')}/{t}.csv" for t in SOURCE_TABLES}
     reader = read_raw_extract if raw else read_typed_extract
     tables = {t: (lambda t=t: reader(spark, paths[t], t)) for t in SOURCE_TABLES}
-    return _write_layer(wh, "bronze", tables, profile, refresh_id)
+    return _write_layer(wh, "bronze", tables, profile, refresh_id, attempt_id)
 
 
 def silver_tables(profile: str, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -138,21 +140,25 @@ def silver_tables(profile: str, bronze: dict[str, DataFrame]) -> dict[str, DataF
 
 def load_silver(spark: SparkSession, wh: Warehouse, profile: str,
                 bronze: dict[str, DataFrame] | None = None,
-                refresh_id: str | None = None) -> list[tuple[str, int]]:
-    """Rebuild the six silver tables of ``profile`` from (current) bronze and publish them together."""
-    bronze = bronze if bronze is not None else wh.read_layer("bronze")
+                refresh_id: str | None = None, attempt_id: str | None = None) -> list[tuple[str, int]]:
+    """Rebuild the six silver tables of ``profile`` and publish them together.
+
+    They are built from ``bronze`` or the latest bronze layer that a load for ``profile`` published.
+    """
+    source_run = None
+    if bronze is None:
+        source_run, bronze = wh.read_layer("bronze", profile)
     silver = silver_tables(profile, bronze)
     tables = {t: (lambda t=t: silver[t]) for t in SOURCE_TABLES}
-    return _write_layer(wh, "silver", tables, profile, refresh_id)
+    return _write_layer(wh, "silver", tables, profile, refresh_id, attempt_id, source_run)
 
 
 def gold_model(profile: str, silver: dict[str, DataFrame]):
     return {"proc": ProcGold, "star": StarGold, "kpi": KpiGold}[profile](silver)
 
 
-def gold_frames(profile: str, silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The gold objects of ``profile`` as DataFrames over ``silver``."""
-    g = gold_model(profile, silver)
+def gold_frames(profile: str, g) -> dict[str, DataFrame]:
+    """The gold objects of ``profile`` as DataFrames over its gold model ``g``."""
     if profile == "proc":
         return {"dim_customers": g.dim_customers, "dim_products": g.dim_products, "fact_sales": g.fact_sales}
     if profile == "star":
@@ -166,53 +172,37 @@ def gold_frames(profile: str, silver: dict[str, DataFrame]) -> dict[str, DataFra
 
 
 def load_gold(spark: SparkSession, wh: Warehouse, profile: str,
-              silver: dict[str, DataFrame] | None = None,
-              refresh_id: str | None = None) -> list[tuple[str, int]]:
-    """Publish the gold objects of ``profile`` over (current) silver.
+              refresh_id: str | None = None, attempt_id: str | None = None) -> list[tuple[str, int]]:
+    """Publish the gold objects of ``profile`` over the latest silver layer of that profile.
 
     Views are published in place of earlier definitions, so a rerun succeeds;
     the star tables are written clustered by their lookup keys, and the date
     dimension's key must be non-NULL and unique before anything is published.
     """
-    silver = silver if silver is not None else wh.read_layer("silver")
-    frames = gold_frames(profile, silver)
-    spec = GOLD_OBJECTS[profile]
-    # Several published views read the fact: compute it once per publication.
-    # (The star fact is already a stored, numbered table.)
-    cache = profile != "star"
-    fact = frames["fact_sales"].persist(StorageLevel.MEMORY_AND_DISK) if cache else frames["fact_sales"]
+    source_run, silver = wh.read_layer("silver", profile)
+    model = gold_model(profile, silver)
     if profile == "kpi":
-        frames.update({"fact_sales": fact,
-                       "fact_sales_monthly": R.fact_sales_monthly(fact),
-                       "top_customers": R.top_customers(fact, frames["dim_customers"]),
-                       "sales_by_country": R.sales_by_country(fact, frames["dim_customers"])})
-    else:
-        frames["fact_sales"] = fact
+        model.store_fact()  # four views are counted over it
+    frames = gold_frames(profile, model)
+    spec = GOLD_OBJECTS[profile]
     tables = {n: (lambda n=n: frames[n]) for n, kind, _ in spec if kind == "TABLE"}
     views = {n: (lambda n=n: frames[n]) for n, kind, _ in spec if kind == "VIEW"}
     clustering = {n: keys for n, kind, keys in spec if kind == "TABLE"}
-
-    def check_date_key(run_id: str) -> None:
-        if "dim_date" in tables:
-            stored = spark.read.parquet(wh.run_path("gold", run_id, "dim_date"))
-            require_primary_key(stored, ["date_key"], "gold.dim_date")
-    try:
-        return _write_layer(wh, "gold", tables, profile, refresh_id, clustering, views, check_date_key)
-    finally:
-        if cache:
-            fact.unpersist()
+    checks = {"dim_date": lambda dates: require_primary_key(dates, ["date_key"], "gold.dim_date")}
+    return _write_layer(wh, "gold", tables, profile, refresh_id, attempt_id, source_run, clustering, views,
+                        stored_views=profile == "proc", checks=checks)
 
 
 def read_object(wh: Warehouse, layer: str, name: str) -> DataFrame:
-    """A current table or view; views are recomputed from the current silver layer."""
+    """A current table or view; a view that is not stored is computed from its profile's latest silver."""
     cur = wh.current(layer)
     if cur is None:
         raise LookupError(f"nothing published in {layer}")
-    kinds = {o["name"]: o["kind"] for o in cur["objects"]}
-    if kinds.get(name) == "TABLE":
-        return wh.read_table(layer, name)
-    if kinds.get(name) == "VIEW":
-        return gold_frames(cur["profile"], wh.read_layer("silver"))[name]
+    for o in cur["objects"]:
+        if o["name"] == name:
+            if o["stored"]:
+                return wh.read_table(layer, name)
+            return gold_frames(cur["profile"], gold_model(cur["profile"], wh.read_layer("silver", cur["profile"])[1]))[name]
     raise LookupError(f"{layer}.{name} does not exist")
 
 
@@ -221,7 +211,8 @@ def read_object(wh: Warehouse, layer: str, name: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 REFRESH_SCHEMA = StructType([StructField("refresh_id", StringType()), StructField("profile", StringType()),
-                             StructField("status", StringType()), StructField("at", StringType())])
+                             StructField("status", StringType()), StructField("at", StringType()),
+                             StructField("files", StringType())])
 
 
 def _refresh_log(wh: Warehouse) -> list[dict]:
@@ -231,47 +222,43 @@ def _refresh_log(wh: Warehouse) -> list[dict]:
     return sorted((r.asDict() for r in rows), key=lambda r: r["at"])
 
 
-def _log_refresh(wh: Warehouse, refresh_id: str, profile: str, status: str) -> None:
-    row = (refresh_id, profile, status, dt.datetime.now(dt.timezone.utc).isoformat())
+def _log_refresh(wh: Warehouse, refresh_id: str, profile: str, status: str, files: str) -> None:
+    row = (refresh_id, profile, status, dt.datetime.now(dt.timezone.utc).isoformat(), files)
     wh.spark.createDataFrame([row], REFRESH_SCHEMA).coalesce(1).write.mode("append").json(
         f"{wh.root}/_refreshes")
 
 
-def unfinished_refresh(wh: Warehouse, profile: str) -> str | None:
-    """The latest refresh of ``profile`` that started but did not complete."""
-    status: dict[str, str] = {}
-    order: list[str] = []
-    for r in _refresh_log(wh):
-        if r["profile"] != profile:
-            continue
-        if r["refresh_id"] not in status:
-            order.append(r["refresh_id"])
-        status[r["refresh_id"]] = r["status"]
-    pending = [rid for rid in order if status[rid] != "complete"]
-    return pending[-1] if pending else None
+def unfinished_refresh(wh: Warehouse, profile: str, files: str) -> str | None:
+    """The last refresh of ``profile`` if it did not complete and had the same source ``files``."""
+    log = [r for r in _refresh_log(wh) if r["profile"] == profile]
+    return log[-1]["refresh_id"] if log and log[-1]["status"] != "complete" and log[-1]["files"] == files else None
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, profile: str,
                       resume: bool = True, stop_after: str | None = None) -> tuple[str, list[tuple[str, str, int]]]:
     """Run bronze, silver and gold of ``profile`` in order; returns (refresh id, counts).
 
-    A layer starts only after the previous one was published.  When a
-    previous refresh of the same profile stopped part way and ``resume`` is
-    set, layers it already published are kept and not loaded again, so the
-    restarted refresh ends with the same tables and counts as an
-    uninterrupted one.  ``stop_after`` ends the run after the named layer
+    A layer starts only after the previous one was published.  When the last
+    refresh of the same profile stopped part way, the source files are still
+    the same and ``resume`` is set, layers it already published are kept and
+    not loaded again, so the restarted refresh ends with the same tables and
+    counts as an uninterrupted one.  Changed files start a new refresh.
+    Each start has its own ``run_id`` in the audit table; that of the first
+    start is the refresh id.  ``stop_after`` ends the run after the named layer
     (a planned stop, as a scheduler's time window would impose).
     """
     wh = Warehouse(spark, root)
-    refresh_id = unfinished_refresh(wh, profile) if resume else None
+    files = json.dumps({t: file_states(spark, f"{source_dir.rstrip('/')}/{t}.csv") for t in SOURCE_TABLES})
+    attempt_id = new_run_id()
+    refresh_id = unfinished_refresh(wh, profile, files) if resume else None
     if refresh_id is None:
-        refresh_id = new_run_id()
-        _log_refresh(wh, refresh_id, profile, "started")
+        refresh_id = attempt_id
+        _log_refresh(wh, refresh_id, profile, "started", files)
+    ids = {"refresh_id": refresh_id, "attempt_id": attempt_id}
     loaders = {
-        "bronze": lambda: load_bronze(spark, wh, source_dir, raw=(profile == "star"), profile=profile,
-                                      refresh_id=refresh_id),
-        "silver": lambda: load_silver(spark, wh, profile, refresh_id=refresh_id),
-        "gold": lambda: load_gold(spark, wh, profile, refresh_id=refresh_id),
+        "bronze": lambda: load_bronze(spark, wh, source_dir, raw=(profile == "star"), profile=profile, **ids),
+        "silver": lambda: load_silver(spark, wh, profile, **ids),
+        "gold": lambda: load_gold(spark, wh, profile, **ids),
     }
     result: list[tuple[str, str, int]] = []
     for layer in LAYERS:
@@ -283,7 +270,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, profile:
         result += [(layer, name, n) for name, n in counts]
         if stop_after == layer and layer != LAYERS[-1]:
             return refresh_id, result
-    _log_refresh(wh, refresh_id, profile, "complete")
+    _log_refresh(wh, refresh_id, profile, "complete", files)
     return refresh_id, result
 
 
@@ -298,8 +285,8 @@ def layer_counts_frame(spark: SparkSession, counts: list[tuple[str, str, int]])
 def table_inventory(wh: Warehouse) -> DataFrame:
     """Every current object of the three layers with its kind and current row count.
 
-    Stored tables are counted from their files; views are recomputed from
-    the current silver layer, so the count is what a reader sees now.
+    Each object is counted as :func:`read_object` gives it, so the count is
+    what a reader sees now.
     """
     parts = []
     for layer in LAYERS:
@@ -371,8 +358,7 @@ def load_gold_kpi(spark: SparkSession, folder: str) -> DataFrame:
 def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
     """Expose every current object as a temporary view named ``{prefix}{layer}_{name}``.
 
-    Gold views are defined over the current silver tables, so they reflect
-    silver when queried; registering again replaces earlier definitions.
+    Registering again replaces earlier definitions; do so after each load.
     """
     names = []
     for layer in LAYERS:

@@ -45,21 +45,25 @@ def customers_proc(cust: DataFrame) -> DataFrame:
     )
 
 
-def products_proc(prd: DataFrame) -> DataFrame:
-    """Key split by position, cost defaulted, line decoded, end dates rebuilt per full key."""
-    dated = with_rebuilt_end(prd, "prd_key", "prd_start_dt", "_end", tie_break=["prd_id"])
-    return dated.select(
-        "prd_id",
+def product_versions(prd: DataFrame) -> DataFrame:
+    """Key split by position, cost defaulted, line decoded; the full key and exported end date stay."""
+    return prd.select(
+        "prd_id", "prd_key",
         C.category_of_key("prd_key").alias("cat_id"),
         C.sales_key_of_key("prd_key").alias("sls_prd_key"),
         "prd_nm",
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         C.decode("prd_line", C.PRODUCT_LINES).alias("prd_line"),
-        "prd_start_dt",
-        F.col("_end").alias("prd_end_dt"),
+        "prd_start_dt", "prd_end_dt",
     )
 
 
+def products_proc(prd: DataFrame) -> DataFrame:
+    """Cleansed product versions with end dates rebuilt per full key."""
+    return with_rebuilt_end(product_versions(prd), "prd_key", "prd_start_dt", "prd_end_dt",
+                            tie_break=["prd_id"]).drop("prd_key")
+
+
 def valid_sales_line() -> F.Column:
     """The proc validity test on raw values (a NULL comparison is not true)."""
     o, s, d = F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")

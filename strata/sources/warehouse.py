@@ -13,9 +13,9 @@ never a mix, and a failed load leaves the previous layer untouched.  Both
 logs are written with Spark and only ever appended, so they work on any
 shared file system and survive the loss of any executor.
 
-Views are recorded in the publication log by name and kind; their rows are
-recomputed from the current silver tables when read (see
-:mod:`strata.plans.loads`).
+A publication names the run of the layer below that it was built from, so
+profiles can share a root.  Views are recorded by name and kind; how their rows
+are found is told in :mod:`strata.plans.loads`.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -58,11 +58,11 @@ PUBLICATION_SCHEMA = StructType([
     StructField("profile", StringType()),
     StructField("published_at", StringType()),
     StructField("objects", StringType()),
+    StructField("source_run", StringType()),
 ])
 
-
-class LoadError(Exception):
-    """A table of a layer load failed; the message names the table."""
+CELLS_PER_KEY = 5  # at least, in tables clustered by several lookup keys
+KEY_SAMPLE_ROWS = 10_000
 
 
 def new_run_id() -> str:
@@ -83,6 +83,28 @@ def error_state(exc: BaseException) -> str:
     return type(exc).__name__
 
 
+def grid_place(df: DataFrame, keys: list[str], files: int) -> Column:
+    """A row's place on a path through a grid whose axes are ``keys``.
+
+    Each key's values are cut into cells of about equal row counts, as found on
+    a random sample of ``KEY_SAMPLE_ROWS`` rows, so that the grid has about one
+    cell a file.  The path turns back at each edge: neighbouring places, which
+    may share a file, differ by one step along one key.  The sample only shapes
+    the layout, never the content.
+    """
+    cells = int(files ** (1 / len(keys)) + 1e-9)
+    sample = df.select(*keys).orderBy(F.rand(29)).limit(KEY_SAMPLE_ROWS).collect()
+    place = F.lit(0)
+    for key in keys:
+        values = sorted(r[key] for r in sample if r[key] is not None)
+        bounds = sorted({values[len(values) * c // cells] for c in range(1, cells)} if values else set())
+        cell = F.lit(0)
+        for b in bounds:
+            cell = cell + F.coalesce((F.col(key) >= F.lit(b)).cast("int"), F.lit(0))
+        place = place * cells + F.when(place % 2 == 0, cell).otherwise(cells - 1 - cell)
+    return place
+
+
 class Warehouse:
     """Tables and views of the three layers under ``root``."""
 
@@ -108,14 +130,17 @@ class Warehouse:
         """Write ``df`` as ``table`` of a staged run; returns the rows written.
 
         The row count is observed during the write, so the data is read once.
-        ``cluster_by`` range-partitions and sorts the files on lookup keys,
-        so Parquet min/max statistics let key lookups skip most files.
+        ``cluster_by`` lays the files out by lookup keys, on a grid when
+        there are several, so Parquet min/max statistics let a lookup by any
+        of them skip most files.  A random tie breaker splits hot keys.
         """
         out = df
         if cluster_by:
-            n = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
-            keys = [F.col(k).asc_nulls_last() for k in cluster_by]
-            out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+            n = max(CELLS_PER_KEY ** len(cluster_by), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            place = F.col(cluster_by[0]) if len(cluster_by) == 1 else grid_place(df, cluster_by, n)
+            order = [F.col("_place").asc_nulls_last(), F.col("_tie").asc()]
+            out = (out.withColumn("_place", place).withColumn("_tie", F.rand(31))
+                   .repartitionByRange(n, *order).sortWithinPartitions("_place", *cluster_by).drop("_place", "_tie"))
         # Observed above the range exchange: its sampling pass must not count rows.
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -136,14 +161,14 @@ class Warehouse:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self._audit_path())
 
     def publish(self, layer: str, run_id: str, objects: list[dict], profile: str,
-                refresh_id: str | None = None) -> None:
+                refresh_id: str | None = None, source_run: str | None = None) -> None:
         """Make a staged run the current content of ``layer`` in one append.
 
-        ``objects`` are dicts with ``name``, ``kind`` (``TABLE`` or ``VIEW``)
-        and ``row_count``.
+        ``objects`` are dicts with ``name``, ``kind`` (``TABLE`` or ``VIEW``),
+        ``stored`` (whether the run holds its rows) and ``row_count``.
         """
         record = (layer, run_id, refresh_id, profile,
-                  dt.datetime.now(dt.timezone.utc).isoformat(), json.dumps(objects))
+                  dt.datetime.now(dt.timezone.utc).isoformat(), json.dumps(objects), source_run)
         self.spark.createDataFrame([record], PUBLICATION_SCHEMA).coalesce(1).write.mode(
             "append").json(self._published_path(layer))
 
@@ -159,8 +184,9 @@ class Warehouse:
             r["objects"] = json.loads(r["objects"])
         return sorted(out, key=lambda r: (r["published_at"], r["run_id"]))
 
-    def current(self, layer: str) -> dict | None:
-        pubs = self.publications(layer)
+    def current(self, layer: str, profile: str | None = None) -> dict | None:
+        """The latest publication of ``layer`` (by ``profile``, if given)."""
+        pubs = [p for p in self.publications(layer) if profile in (None, p["profile"])]
         return pubs[-1] if pubs else None
 
     def objects(self, layer: str) -> list[dict]:
@@ -172,15 +198,14 @@ class Warehouse:
         cur = self.current(layer)
         if cur is None:
             raise LookupError(f"nothing published in {layer}")
-        kinds = {o["name"]: o["kind"] for o in cur["objects"]}
-        if kinds.get(table) != "TABLE":
-            raise LookupError(f"{layer}.{table} is not a stored table")
+        if not any(o["name"] == table and o["stored"] for o in cur["objects"]):
+            raise LookupError(f"{layer}.{table} is not stored")
         return self.spark.read.parquet(self.run_path(layer, cur["run_id"], table))
 
-    def read_layer(self, layer: str) -> dict[str, DataFrame]:
-        """Every stored table of the current publication of ``layer``."""
-        cur = self.current(layer)
+    def read_layer(self, layer: str, profile: str | None = None) -> tuple[str, dict[str, DataFrame]]:
+        """Run id and stored tables of the latest publication of ``layer`` (by ``profile``, if given)."""
+        cur = self.current(layer, profile)
         if cur is None:
             raise LookupError(f"nothing published in {layer}")
-        return {o["name"]: self.spark.read.parquet(self.run_path(layer, cur["run_id"], o["name"]))
-                for o in cur["objects"] if o["kind"] == "TABLE"}
+        return cur["run_id"], {o["name"]: self.spark.read.parquet(self.run_path(layer, cur["run_id"], o["name"]))
+                               for o in cur["objects"] if o["kind"] == "TABLE"}

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from strata.functions import cleanse as C
 from strata.operators.dedup import latest_per_key
 from strata.operators.versions import with_rebuilt_end
+from strata.plans import silver as S
 from strata.sources.workspace import checkpoint_root, folder_bytes, path_exists
 
 BUCKET = "_bucket"
@@ -129,19 +130,6 @@ def read_customers(spark: SparkSession, table: str) -> DataFrame:
 # products: version history with rebuilt end dates
 # --------------------------------------------------------------------------
 
-def cleanse_product_versions(records: DataFrame) -> DataFrame:
-    """Proc silver columns of product versions, keeping the full key for re-dating."""
-    return records.select(
-        "prd_id", "prd_key",
-        C.category_of_key("prd_key").alias("cat_id"),
-        C.sales_key_of_key("prd_key").alias("sls_prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        C.decode("prd_line", C.PRODUCT_LINES).alias("prd_line"),
-        "prd_start_dt",
-    )
-
-
 def merge_product_versions(spark: SparkSession, table: str, records: DataFrame, batch_id: str,
                            bucket_bytes: int = BUCKET_BYTES) -> None:
     """Merge raw product versions into the product history ``table``, re-dating neighbours.
@@ -154,8 +142,7 @@ def merge_product_versions(spark: SparkSession, table: str, records: DataFrame,
         return with_rebuilt_end(versions, "prd_key", "prd_start_dt", "prd_end_dt", tie_break=[
             "prd_id", "prd_nm", "prd_cost", "prd_line"])
 
-    batch = cleanse_product_versions(records).select(
-        "*", F.lit(None).cast("date").alias("prd_end_dt"), F.lit(batch_id).alias("_batch"))
+    batch = S.product_versions(records).withColumn("_batch", F.lit(batch_id))
     merge_into(spark, table, batch, "prd_key", redated, bucket_bytes)
 
 
