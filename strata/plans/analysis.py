@@ -88,9 +88,9 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
     )
     a = single.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a"))
     b = single.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b"))
-    total = baskets.agg(F.sum("orders").alias("orders"))  # one row
-    lift = F.col("orders_together").cast("double") * F.col("orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return pairs.join(a, "product_a").join(b, "product_b").join(F.broadcast(total)).select(
+    orders = baskets.agg(F.sum("orders")).scalar()
+    lift = F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.join(a, "product_a").join(b, "product_b").select(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 
 
