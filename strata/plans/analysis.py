@@ -17,6 +17,8 @@ from strata.sources.warehouse import Warehouse, new_run_id
 from strata.sources.workspace import new_work_dir
 
 DASHBOARD_EXTRACT = "dashboard_sales"
+TREND_MONTHS = 36
+FORECAST_MONTHS = 3
 
 
 def customer_cohorts(fact: DataFrame) -> DataFrame:
@@ -111,6 +113,47 @@ def late_lines(loads: DataFrame) -> DataFrame:
     )
 
 
+def category_forecast(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly sales per category for the next ``FORECAST_MONTHS``, and the same forecast for the last ones.
+
+    A straight line is fitted by least squares to the ``TREND_MONTHS`` months
+    before the forecast ones (fewer if sales began later); months without sales
+    count as 0, and so does a forecast below 0.  A point on such a line is a
+    weighted sum of the months it is fitted to, so every monthly total adds its
+    share to each forecast and one small aggregate yields them all.
+    """
+    month = F.to_date(F.trunc("order_date", "month"))
+    monthly = (
+        fact.where(F.col("order_date").isNotNull())
+        .groupBy("product_key", month.alias("sold")).agg(F.sum("sales_amount").alias("sales"))
+        .join(products.select("product_key", "category"), "product_key", "left")
+        .groupBy("category", "sold").agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"))
+    )
+    last, first = monthly.agg(F.max("sold")).scalar(), monthly.agg(F.min("sold")).scalar()
+    shares = monthly.select(
+        "category", "sales", last.alias("last"),
+        F.months_between("sold", last).cast("int").alias("at"),
+        F.months_between(first, last).cast("int").alias("start"),
+        F.explode(F.sequence(F.lit(1 - FORECAST_MONTHS), F.lit(FORECAST_MONTHS))).alias("target"),
+    )
+    until = F.when(F.col("target") > 0, 0).otherwise(-FORECAST_MONTHS)
+    n = F.least(F.lit(TREND_MONTHS), until - F.col("start") + 1)
+    middle = until - (n - 1) / 2
+    spread = F.greatest(F.lit(1), n * (n * n - 1) / 12)
+    weight = 1 / F.greatest(n, F.lit(1)) + (F.col("at") - middle) * (F.col("target") - middle) / spread
+    fitted = F.col("at").between(until - n + 1, until)
+    here = F.when(F.col("at") == F.col("target"), F.col("sales")).otherwise(0)
+    return (
+        shares.groupBy("category", "last", "target")
+        .agg(F.sum(here).cast("bigint").alias("actual"),
+             F.sum(F.when(fitted, F.col("sales") * weight).otherwise(0.0)).alias("forecast"))
+        .select("category", F.to_date(F.add_months("last", F.col("target"))).alias("month"),
+                F.when(F.col("target") > 0, "future").otherwise("test").alias("kind"),
+                F.when(F.col("target") <= 0, F.col("actual")).alias("actual_sales"),
+                F.greatest(F.lit(0.0), "forecast").alias("forecast_sales"))
+    )
+
+
 def dashboard_lines(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every gold sales line with the attributes of its customer and product."""
     cu = customers.select("customer_key", "country", "gender", "marital_status", "birth_date")
@@ -149,6 +192,12 @@ def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
     return products_bought_together(S.sales_proc(read_extract(spark, folder, "crm_sales_details")))
 
 
+def category_sales_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales forecast per product category, with a test on the latest months."""
+    g = ProcGold.from_extracts(spark, folder, dense=False)
+    return category_forecast(g.fact_sales, g.dim_products)
+
+
 def late_line_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Late sales lines, from the log of nightly loads."""
     return late_lines(spark.read.parquet(f"{folder}/crm_sales_loads.parquet"))

@@ -31,6 +31,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from strata.operators.checks import require_primary_key
 from strata.plans import reports as R
 from strata.plans.gold import KpiGold, ProcGold, StarGold
+from strata.plans.inspect import star_lines_by_key
 from strata.sources.csv_extracts import read_raw_extract, read_typed_extract
 from strata.sources.schemas import SOURCE_TABLES
 from strata.sources.extracts import read_extracts, read_raw_extracts
@@ -77,13 +78,15 @@ def _write_layer(wh: Warehouse, layer: str, tables: dict[str, Callable[[], DataF
                  views: dict[str, Callable[[], DataFrame]] | None = None,
                  stored_views: bool = False,
                  checks: dict[str, Callable[[DataFrame], None]] | None = None,
+                 kept: list[dict] | None = None,
                  parallel: int = 8) -> list[tuple[str, int]]:
     """Write ``tables`` to a staged run, audit each, then publish them with ``views``.
 
     The tables of a layer are independent, so up to ``parallel`` of them are
     written as concurrent Spark jobs; small tables then share the cluster
     instead of leaving it idle.  Publication waits for all of them.  ``checks``
-    get a table as written and raise an error to stop the load.
+    get a table as written and raise an error to stop the load.  ``kept`` are
+    objects of earlier runs that stay published beside the new ones.
     """
     run_id = new_run_id()
     audit_id = attempt_id or run_id
@@ -112,11 +115,11 @@ def _write_layer(wh: Warehouse, layer: str, tables: dict[str, Callable[[], DataF
             exc.add_note(f"while loading {layer}.{name}")
             raise exc
     objects = [{"name": w[0], "kind": w[1], "stored": w[2], "row_count": r[1]} for w, r in zip(work, results)]
-    wh.publish(layer, run_id, objects, profile, refresh_id, source_run)
+    wh.publish(layer, run_id, objects + (kept or []), profile, refresh_id, source_run)
     return [(w[0], r[1]) for w, r in zip(work, results)]
 
 
-def load_bronze(spark: SparkSession, wh: Warehouse, source_dir: str, raw: bool = False,
+def load_bronze(spark: SparkSession, wh: Warehouse, source_dir: str | None, raw: bool = False,
                 profile: str = "proc", refresh_id: str | None = None, attempt_id: str | None = None,
                 paths: dict[str, str] | None = None) -> list[tuple[str, int]]:
     """Land the six extracts ``{source_dir}/{table}.csv`` as bronze tables.
@@ -124,12 +127,15 @@ def load_bronze(spark: SparkSession, wh: Warehouse, source_dir: str, raw: bool =
     ``raw`` keeps identifiers and sales numbers as decimals and dates and cost
     as text (star profile); otherwise values are typed and text is limited to
     50 characters.  A bad field fails the load, naming the table, and the
-    previous bronze layer stays current.
+    previous bronze layer stays current.  ``paths`` names the files of single
+    tables instead; the other tables then stay as they were last loaded.
     """
+    earlier = wh.current("bronze", profile) if paths else None
+    kept = [{"run_id": earlier["run_id"]} | o for o in earlier["objects"] if o["name"] not in paths] if earlier else []
     paths = paths or {t: f"{source_dir.rstrip('/')}/{t}.csv" for t in SOURCE_TABLES}
     reader = read_raw_extract if raw else read_typed_extract
-    tables = {t: (lambda t=t: reader(spark, paths[t], t)) for t in SOURCE_TABLES}
-    return _write_layer(wh, "bronze", tables, profile, refresh_id, attempt_id)
+    tables = {t: (lambda t=t: reader(spark, paths[t], t)) for t in paths}
+    return _write_layer(wh, "bronze", tables, profile, refresh_id, attempt_id, kept=kept)
 
 
 def silver_tables(profile: str, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -319,10 +325,14 @@ def _silver_job(spark: SparkSession, folder: str, profile: str) -> DataFrame:
     return counts_frame(spark, load_silver(spark, wh, profile, bronze=_bronze(spark, folder, profile)))
 
 
-def _gold_job(spark: SparkSession, folder: str, profile: str) -> DataFrame:
+def _load_gold(spark: SparkSession, folder: str, profile: str) -> tuple[Warehouse, list[tuple[str, int]]]:
     wh = _fresh(spark, f"gold-{profile}")
     load_silver(spark, wh, profile, bronze=_bronze(spark, folder, profile))
-    return counts_frame(spark, load_gold(spark, wh, profile))
+    return wh, load_gold(spark, wh, profile)
+
+
+def _gold_job(spark: SparkSession, folder: str, profile: str) -> DataFrame:
+    return counts_frame(spark, _load_gold(spark, folder, profile)[1])
 
 
 def load_silver_proc(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,6 +365,12 @@ def load_gold_kpi(spark: SparkSession, folder: str) -> DataFrame:
     return _gold_job(spark, folder, "kpi")
 
 
+def star_key_lookups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of one customer, one product and one order date, from the stored star fact."""
+    wh, _ = _load_gold(spark, folder, "star")
+    return star_lines_by_key(*(wh.read_table("gold", t) for t in ("fact_sales", "dim_customers", "dim_products", "dim_date")))
+
+
 def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
     """Expose every current object as a temporary view named ``{prefix}{layer}_{name}``.
 

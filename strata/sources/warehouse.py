@@ -165,7 +165,8 @@ class Warehouse:
         """Make a staged run the current content of ``layer`` in one append.
 
         ``objects`` are dicts with ``name``, ``kind`` (``TABLE`` or ``VIEW``),
-        ``stored`` (whether the run holds its rows) and ``row_count``.
+        ``stored`` (whether its rows are held), ``row_count`` and, for a table
+        kept from an earlier run, that ``run_id``.
         """
         record = (layer, run_id, refresh_id, profile,
                   dt.datetime.now(dt.timezone.utc).isoformat(), json.dumps(objects), source_run)
@@ -193,19 +194,26 @@ class Warehouse:
         cur = self.current(layer)
         return [] if cur is None else cur["objects"]
 
-    def read_table(self, layer: str, table: str) -> DataFrame:
-        """A stored table of the current publication of ``layer``."""
-        cur = self.current(layer)
+    def stored_paths(self, layer: str, profile: str | None = None) -> dict[str, str]:
+        """Folder of each stored object of the latest publication of ``layer``."""
+        cur = self.current(layer, profile)
         if cur is None:
             raise LookupError(f"nothing published in {layer}")
-        if not any(o["name"] == table and o["stored"] for o in cur["objects"]):
+        return {o["name"]: self.run_path(layer, o.get("run_id", cur["run_id"]), o["name"])
+                for o in cur["objects"] if o["stored"]}
+
+    def read_table(self, layer: str, table: str) -> DataFrame:
+        """A stored table of the current publication of ``layer``."""
+        paths = self.stored_paths(layer)
+        if table not in paths:
             raise LookupError(f"{layer}.{table} is not stored")
-        return self.spark.read.parquet(self.run_path(layer, cur["run_id"], table))
+        return self.spark.read.parquet(paths[table])
 
     def read_layer(self, layer: str, profile: str | None = None) -> tuple[str, dict[str, DataFrame]]:
         """Run id and stored tables of the latest publication of ``layer`` (by ``profile``, if given)."""
         cur = self.current(layer, profile)
         if cur is None:
             raise LookupError(f"nothing published in {layer}")
-        return cur["run_id"], {o["name"]: self.spark.read.parquet(self.run_path(layer, cur["run_id"], o["name"]))
+        paths = self.stored_paths(layer, profile)
+        return cur["run_id"], {o["name"]: self.spark.read.parquet(paths[o["name"]])
                                for o in cur["objects"] if o["kind"] == "TABLE"}

@@ -67,3 +67,28 @@ def test_dashboard_extract_keeps_every_line_and_replaces_the_last(spark, odd_dir
         got = A.publish_dashboard_extract(wh, lines)
         assert got.agg({"*": "count", "sales_amount": "sum"}).collect() == g.fact_sales.agg(
             {"*": "count", "sales_amount": "sum"}).collect()
+
+
+def test_forecast_continues_a_straight_line(spark):
+    months = [dt.date(2021 + m // 12, m % 12 + 1, 9) for m in range(40)]
+    rising = [(1, d, 100 + 10 * m) for m, d in enumerate(months)]
+    falling = [(2, d, 1000 - 100 * m) for m, d in enumerate(months[:10])]  # and nothing since
+    fact = spark.createDataFrame(rising + falling + [(None, months[39], 5), (1, None, 99)],
+                                 "product_key bigint, order_date date, sales_amount int")
+    products = spark.createDataFrame([(1, "Tents"), (2, "Boots")], "product_key bigint, category string")
+    got = {(r[0], r[1]): r[2:] for r in A.category_forecast(fact, products).collect()}
+    assert len(got) == 18 and all(forecast >= 0 for *_, forecast in got.values())
+    for m in range(37, 43):
+        kind, actual, forecast = got["Tents", dt.date(2021 + m // 12, m % 12 + 1, 1)]
+        assert (kind, actual) == (("test", 100 + 10 * m) if m < 40 else ("future", None))
+        assert abs(forecast - (100 + 10 * m)) < 1e-6
+    assert got["Boots", day("2024-04-01")][:2] == ("test", 0)
+    assert got[None, day("2024-04-01")] == ("test", 5, 0.0)
+
+
+def test_forecast_of_a_single_month_repeats_it(spark):
+    fact = spark.createDataFrame([(1, day("2024-04-05"), 8)], "product_key bigint, order_date date, sales_amount int")
+    products = spark.createDataFrame([(1, "Tents")], "product_key bigint, category string")
+    got = sorted((r[1].month, r[3], r[4]) for r in A.category_forecast(fact, products).collect())
+    assert got == [(2, 0, 0.0), (3, 0, 0.0), (4, 8, 0.0), (5, None, 8.0), (6, None, 8.0), (7, None, 8.0)]
+    assert A.category_forecast(fact.limit(0), products).count() == 0

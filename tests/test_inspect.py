@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from strata.plans import inspect
@@ -37,3 +39,26 @@ def test_sales_by_order_date(spark, small_dir):
     assert got and normalized(got) == normalized(expected)
     with pytest.raises(ValueError):
         inspect.sales_by_order_date(spark, small_dir, "2020-12-29")
+
+
+def test_star_lines_by_key(spark):
+    fact = spark.createDataFrame([
+        ("1", 1, 1, 20240101), ("1", 1, 1, 20240101), ("2", 2, 3, 20240102), ("3", 3, 2, None), ("4", 4, 1, 20240102)],
+        "order_number string, customer_key bigint, product_key bigint, order_date_key int").selectExpr(
+        "*", "1.5 sales_amount", "1 quantity", "1.5 price")
+    # Customer 7 has two rows; product b lies between the versions of a; customer 9 never ordered.
+    customers = spark.createDataFrame([(1, 5), (2, 7), (3, 7), (4, None), (5, 9)], "customer_key bigint, customer_id bigint")
+    products = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "product_key bigint, product_sls_key string")
+    dates = spark.createDataFrame([(20240101, dt.date(2024, 1, 1)), (20240102, dt.date(2024, 1, 2))],
+                                  "date_key int, date_value date")
+    tables = fact, customers, products, dates
+
+    def orders(**values):
+        found = {"customer": [], "product": [], "order_date": []}
+        for r in inspect.star_lines_by_key(*tables, **values).collect():
+            found[r["lookup"]].append(r["order_number"])
+        return {k: sorted(v) for k, v in found.items()}
+
+    assert orders() == {"customer": ["2", "3"], "product": ["1", "1", "2", "4"], "order_date": ["2", "4"]}
+    assert orders(customer_id=5, product_sls_key="A", order_date=dt.date(2024, 1, 1)) == {
+        "customer": ["1", "1"], "product": [], "order_date": ["1", "1"]}
