@@ -78,8 +78,8 @@ class Encoder:
             text = text.replace("Σ", "σ")
         return text.lower()
 
-    def merge(self, words: list[str]) -> list[np.ndarray]:
-        """Token ids of each non-empty normalised word."""
+    def merge(self, words: list[str]) -> list[bytes]:
+        """Token ids of each non-empty normalised word, as little-endian unsigned 32-bit integers."""
         size, keys, ranks, merged, together = self._tables
         data = [w.encode() for w in words]
         lengths = np.array([len(d) for d in data])
@@ -88,7 +88,7 @@ class Encoder:
         ends = np.cumsum(lengths) - 1
         symbols[ends] = self.last[raw[ends]]
         word = np.repeat(np.arange(len(words)), lengths)
-        done: list[np.ndarray | None] = [None] * len(words)
+        done = [b""] * len(words)
         while len(symbols):
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             pair = symbols * size + np.r_[symbols[1:], 0]
@@ -97,8 +97,12 @@ class Encoder:
             rank = np.where(known, ranks[at], _NO_RANK)
             lowest = np.minimum.reduceat(rank, starts)
             counts = np.diff(np.r_[starts, len(symbols)])
-            for w in np.flatnonzero(lowest == _NO_RANK):
-                done[word[starts[w]]] = symbols[starts[w]:starts[w] + counts[w]]
+            finished = np.flatnonzero(lowest == _NO_RANK)
+            # Copies, as slices of an array would keep all of it in memory.
+            ids = symbols.astype("<u4").tobytes()
+            begins = starts[finished]
+            for w, a, b in zip(word[begins].tolist(), (4 * begins).tolist(), (4 * (begins + counts[finished])).tolist()):
+                done[w] = ids[a:b]
             best = np.repeat(lowest, counts)
             hits = np.flatnonzero(known & (rank == best))
             if len(hits):
@@ -115,11 +119,11 @@ class Encoder:
         return done
 
     @cached_property
-    def _cache(self) -> dict[str, np.ndarray]:
+    def _cache(self) -> dict[str, bytes]:
         return {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text; strings of special tokens become those tokens."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, as :meth:`merge` gives them; strings of special tokens become those tokens."""
         self._tables
         special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")" if self.special else "(?!)")
         found = []
@@ -130,12 +134,11 @@ class Encoder:
         if len(self._cache) > _CACHED_WORDS:
             self._cache.clear()
         if not self._cache:
-            self._cache.update({s: np.array([i]) for s, i in self.special.items()})
+            self._cache.update({s: i.to_bytes(4, "little") for s, i in self.special.items()})
         new = [w for w in {w: None for part in found for w in part} if w not in self._cache]
         if new:
             self._cache.update(zip(new, self.merge(new)))
-        none = np.zeros(0, np.int64)
-        return [np.concatenate([self._cache[w] for w in part]) if part else none for part in found]
+        return [b"".join(map(self._cache.__getitem__, part)) for part in found]
 
     @cached_property
     def tokens(self) -> list[bytes]:
@@ -166,8 +169,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = encoder.encode([t or "" for t in part["text"].to_pylist()])
-                columns = [*part.columns, pa.array([len(i) for i in ids], pa.int64()),
-                           pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())]
+                columns = [*part.columns, pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "n_tokens", "tokens"])
 
     docs = docs.drop("n_tokens", "tokens")

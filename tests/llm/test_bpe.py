@@ -52,7 +52,7 @@ def test_odd_texts_match_library(encoder, library):
              "१२३ ½ 42", "\x00\x7f�", "ab" * 3000, "z" * 5000]
     alphabet = "aabbcdeehilnorst  TH'.,-é😀9\n"
     texts += ["".join(rnd.choices(alphabet, k=rnd.randrange(200))) for _ in range(2000)]
-    assert [ids.tolist() for ids in encoder.encode(texts)] == [
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [
         library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
