@@ -8,9 +8,11 @@ selection, the probability that its grade is at least a wanted one.
 
 Features are the distinct words of the whole text, the beginnings of words
 (which inflected forms share), the marks around words, and how common capitals
-and repeated words are.  Only features whose documents clearly differ in grade
-from the rest get a weight, so that the many rare words of a long text don't
-drown the few telling ones.
+and repeated words are.  A penalty on the size of the weights leaves most of them
+at zero, so that the many chance words of a long text don't drown the few telling
+ones.  What counts is what a feature explains beyond the others, so a few rated
+documents can be enough for one that only a small language has.  How strong the
+penalty is, ratings that were held back decide.
 """
 
 from __future__ import annotations
@@ -24,16 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from strata.llm.text import read_table, slices, utf8_batches
 
 FEATURE_BITS = 20
 PREFIXES = (4, 5, 6)  # bytes of a word's beginning
 MIN_DOCUMENTS = 6  # rated documents a feature must occur in to get a weight
-MIN_DEVIATION = 5.0  # standard errors by which their mean grade must differ from that of all
+PENALTIES = (0.5, 0.25, 0.1)  # tried; in units of a sum over a feature's documents divided by their root
 SAMPLE = 10_000  # rated documents the model is fitted on, at most
-STEPS = 500
+STEPS = 400
 GRADES = 3
 LEAST_TAIL = 0.7  # a selected document's chance of the best grade, at least
 
@@ -71,42 +73,67 @@ class OrdinalModel:
         """Probabilities that a document with these features has a grade of at least 1, 2, ..."""
         return 1 / (1 + np.exp(self.thresholds - self.weights[found].sum()))
 
+    def loss(self, found: list[np.ndarray], grades: np.ndarray) -> float:
+        """Negative log-likelihood of the documents' grades."""
+        chances = [-np.diff(np.r_[1, self.tails(f), 0])[grade] for f, grade in zip(found, grades)]
+        return -np.log(np.maximum(chances, 1e-6)).sum()
+
+    @classmethod
+    def fit(cls, found: list[np.ndarray], grades: np.ndarray, levels: int) -> OrdinalModel:
+        """The model with the penalty that explains a held-back fifth best, learnt from all documents."""
+        # Equal documents are held back together.
+        _, text = np.unique([xxh64_intdigest(f.tobytes()) for f in found], return_inverse=True)
+        held = text % 5 == 4
+        known, asked = ([found[i] for i in np.flatnonzero(side)] for side in (~held, held))
+        best = min(PENALTIES, key=lambda p: cls.fit_penalised(known, grades[~held], levels, p).loss(asked, grades[held]))
+        return cls.fit_penalised(found, grades, levels, best)
+
     @classmethod
-    def fit(cls, found: list[np.ndarray], grades: np.ndarray, levels: int,
-            steps: int = STEPS, penalty: float = 1e-4, rate: float = 0.05) -> OrdinalModel:
-        """Maximum likelihood with a quadratic penalty on weights, by Adam over all documents."""
-        size = 1 << FEATURE_BITS
+    def fit_penalised(cls, found: list[np.ndarray], grades: np.ndarray, levels: int, penalty: float,
+                      steps: int = STEPS, rate: float = 0.05) -> OrdinalModel:
+        """Maximum likelihood with a penalty on the weights' absolute values, by Adam over all documents.
+
+        A weight is the difference of two squares; a quadratic penalty on their
+        roots is one on the weight's absolute value, and smooth.
+        """
         rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
         columns = np.concatenate([np.zeros(0, np.uint32), *found])
-        counts = np.bincount(columns, minlength=size)
-        differs = np.bincount(columns, (grades - grades.mean())[rows], size) / np.sqrt(np.maximum(counts, 1))
-        telling = (counts >= MIN_DOCUMENTS) & (np.abs(differs) > MIN_DEVIATION * grades.std())
-        rows, columns = rows[telling[columns]], (np.cumsum(telling) - 1)[columns[telling[columns]]]
-        size = int(telling.sum())
+        counts = np.bincount(columns, minlength=1 << FEATURE_BITS)
+        common = counts >= MIN_DOCUMENTS
+        rows, columns = rows[common[columns]], (np.cumsum(common) - 1)[columns[common[columns]]]
+        size = int(common.sum())
+        row_starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        filled = rows[row_starts]
+        by_column = rows[np.argsort(columns, kind="stable")]
+        column_starts = np.cumsum(counts[common]) - counts[common]
+        pull = penalty * np.sqrt(counts[common]) / len(found)
         # Thresholds start at the shares of the grades; each is kept above the one before by a positive gap.
         share = (np.bincount(grades, minlength=levels).cumsum()[:-1] + 0.5) / (len(grades) + 1)
         first = np.log(share / (1 - share)) + np.arange(levels - 1) * 1e-3
-        values = np.concatenate([np.zeros(size), first[:1], np.log(np.diff(first))])
+        values = np.concatenate([np.full(2 * size, 0.1), first[:1], np.log(np.diff(first))])
+        up, down, edge = values[:size], values[size:2 * size], values[2 * size:]
         mean, square = np.zeros_like(values), np.zeros_like(values)
+        score = np.zeros(len(found))
         for step in range(1, steps + 1):
-            gaps = np.exp(values[size + 1:])
-            edges = np.concatenate([[-np.inf], values[size] + np.r_[0, np.cumsum(gaps)], [np.inf]])
-            score = np.bincount(rows, values[columns], len(found))
+            gaps = np.exp(edge[1:])
+            edges = np.concatenate([[-np.inf], edge[0] + np.r_[0, np.cumsum(gaps)], [np.inf]])
+            score[filled] = np.add.reduceat((up**2 - down**2)[columns], row_starts)
             below, above = (1 / (1 + np.exp(np.clip(score - edges[grades + i], -500, 500))) for i in (0, 1))
             chance = np.maximum(above - below, 1e-12)
             by_score = (1 - above - below) / len(found)
             by_edge = np.bincount(grades, below * (1 - below) / chance, levels)[1:] - np.bincount(
                 grades, above * (1 - above) / chance, levels)[:-1]
             by_edge = np.cumsum(by_edge[::-1])[::-1] / len(found)  # a gap moves all later thresholds
+            by_weight = np.add.reduceat(by_score[by_column], column_starts)
             slope = np.concatenate([
-                np.bincount(columns, by_score[rows], size) + penalty * values[:size],
-                by_edge[:1], by_edge[1:] * gaps])
+                2 * up * (pull + by_weight), 2 * down * (pull - by_weight), by_edge[:1], by_edge[1:] * gaps])
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights = np.zeros(len(telling), np.float32)
-        weights[telling] = values[:size]
-        return cls(weights, values[size] + np.r_[0, np.cumsum(np.exp(values[size + 1:]))])
+            pace = rate * np.sqrt(1 - step / (steps + 1))
+            values -= pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        weights = np.zeros(len(common), np.float32)
+        weights[common] = up**2 - down**2
+        return cls(weights, edge[0] + np.r_[0, np.cumsum(np.exp(edge[1:]))])
 
 
 def fit_grades(docs: DataFrame, grades: DataFrame, levels: int = GRADES, sample: int = SAMPLE) -> OrdinalModel:

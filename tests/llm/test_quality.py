@@ -26,6 +26,23 @@ def test_held_out_accuracy(spark, corpus_dir):
     assert (graded["expected_grade"] - grade).abs().mean() < 0.15
 
 
+def test_toxic_documents_of_small_languages(spark, corpus_dir):
+    """Held out in five parts; German, Spanish and French have 4 to 6 rated toxic documents each."""
+    folder = corpus_dir.replace("0.001", "0.01")
+    rows = spark.read.parquet(f"{folder}/documents.parquet").join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").orderBy("doc_id").collect()
+    found, grades = [quality.features(r.text.encode()) for r in rows], np.array([r.quality + 1 - r.toxic for r in rows])
+    part, kept = np.random.default_rng(0).permutation(len(rows)) % 5, np.zeros(len(rows), bool)
+    for k in range(5):
+        model = quality.OrdinalModel.fit([f for f, p in zip(found, part) if p != k], grades[part != k], 3)
+        for i in np.flatnonzero(part == k):
+            kept[i] = model.tails(found[i])[1] >= quality.LEAST_TAIL
+    share = {lang: kept[[r.toxic == 1 and r.lang == lang for r in rows]].mean() for lang in ("en", "de", "es", "fr")}
+    assert share["en"] < 0.15 and share["de"] < 0.5 and share["fr"] < 0.5 and share["es"] < 1, share
+    assert kept[[r.toxic == 0 and r.quality == 1 for r in rows]].mean() > 0.97
+    assert kept[[r.quality == 0 for r in rows]].mean() < 0.05
+
+
 def test_thresholds_are_ordered_and_tails_fall():
     rnd = np.random.default_rng(1)
     grades = rnd.integers(0, 4, 600)
