@@ -23,7 +23,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 from xxhash import xxh32_intdigest, xxh64_intdigest
@@ -68,6 +68,7 @@ class OrdinalModel:
 
     weights: np.ndarray
     thresholds: np.ndarray
+    learnt: bool = True  # False if there were no rated documents
 
     def tails(self, found: np.ndarray) -> np.ndarray:
         """Probabilities that a document with these features has a grade of at least 1, 2, ..."""
@@ -156,7 +157,7 @@ def fit_grades(docs: DataFrame, grades: DataFrame, levels: int = GRADES, sample:
         run, "grade int, features binary").collect()
     if not rows:
         chances = np.arange(1, levels) / levels
-        return OrdinalModel(np.zeros(1 << FEATURE_BITS, np.float32), np.log(chances / (1 - chances)))
+        return OrdinalModel(np.zeros(1 << FEATURE_BITS, np.float32), np.log(chances / (1 - chances)), learnt=False)
     return OrdinalModel.fit([np.frombuffer(r.features, "<u4") for r in rows], np.array([r.grade for r in rows]), levels)
 
 
@@ -186,13 +187,19 @@ def label_grades(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
 
 
+def is_selected(model: OrdinalModel, least: float = LEAST_TAIL) -> Column:
+    """Whether a row of ``with_grade`` is selected; all are if the model had no ratings to learn from."""
+    return F.col("tail") >= least if model.learnt else F.lit(True)
+
+
 def good_documents(docs: DataFrame, rated: DataFrame, labels: DataFrame, least: float = LEAST_TAIL) -> DataFrame:
     """The rows of ``docs`` that are probably of the best grade, with all their columns.
 
     The model is fitted on the documents of ``rated`` that ``labels`` covers.
+    If it covers none, nothing speaks against any document, and all rows are kept.
     """
     model = fit_grades(rated, label_grades(labels))
-    return with_grade(docs, model, GRADES - 1).where(F.col("tail") >= least).select(*[f"`{c}`" for c in docs.columns])
+    return with_grade(docs, model, GRADES - 1).where(is_selected(model, least)).select(*[f"`{c}`" for c in docs.columns])
 
 
 def document_grades_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,4 +207,4 @@ def document_grades_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     model = fit_grades(docs, label_grades(read_table(spark, folder, "labels")))
     graded = with_grade(docs, model, GRADES - 1)
-    return graded.select("doc_id", "expected_grade", "tail", (F.col("tail") >= LEAST_TAIL).alias("kept"))
+    return graded.select("doc_id", "expected_grade", "tail", is_selected(model).alias("kept"))

@@ -71,3 +71,10 @@ def test_nothing_to_learn_from(spark):
     row = quality.with_grade(docs, quality.fit_grades(docs, none), 2).head()
     assert 0 < row.tail < 1 and 0 < row.expected_grade < 2
     assert quality.with_grade(docs.limit(0), quality.fit_grades(docs, none), 2).collect() == []
+
+
+def test_all_documents_are_kept_without_ratings(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, None), (None, "b c")], DOCS)
+    for rows in ([], [(7, 1, 0), (None, 1, 0), (1, None, 0)]):
+        labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
+        assert sorted(map(str, quality.good_documents(docs, docs, labels).collect())) == sorted(map(str, docs.collect()))
