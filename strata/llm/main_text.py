@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import math
 import random
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -39,8 +41,12 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 SILENT = set("script style template noscript title svg iframe object textarea select".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
-#: A new block-level element ends an open one of these, as their end tags may be left out.
-IMPLIED_END = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
+_CELLS, _ROWS = ("td", "th"), ("thead", "tbody", "tfoot")
+#: End tags may be left out: a new element ends open ones of the first names, but none around an open one of the second.
+IMPLIED_END = {
+    "li": (("li",), ("ul", "ol", "menu")), "option": (("option",), ("select", "datalist")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))), **dict.fromkeys(_CELLS, (_CELLS, ("tr", "table"))),
+    "tr": ((*_CELLS, "tr"), ("table",)), **dict.fromkeys(_ROWS, ((*_CELLS, "tr", *_ROWS), ("table",)))}
 ARTICLE = {"article", "main"}
 #: Tags, classes and ids of page parts that are not main text.
 OTHER_PARTS = [
@@ -62,7 +68,10 @@ class Block:
 class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []  # element name, path down to it
+        self.open: list[str] = []  # element names
+        self.at: defaultdict[str, list[int]] = defaultdict(list)  # depths of the open elements of each name
+        self.outer: list[int] = []  # depths of the open block-level elements
+        self.paths: list[tuple[str, ...]] = []  # path down to each open element
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.path: tuple[str, ...] = ()
@@ -75,47 +84,57 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def _drop(self, depth: int):
-        self.silent -= sum(name in SILENT for name, _ in self.open[depth:])
-        del self.open[depth:]
+        for name in reversed(self.open[depth:]):
+            self.at[name].pop()
+            self.silent -= name in SILENT
+            if name not in INLINE:
+                self.outer.pop()
+        del self.open[depth:], self.paths[depth:]
+
+    def _end_implied(self, tag: str):
+        if tag in IMPLIED_END:
+            ended, around = IMPLIED_END[tag]
+            floor = max((self.at[name][-1] for name in around if self.at[name]), default=-1)
+            inside = [self.at[name][k] for name in ended if (k := bisect(self.at[name], floor)) < len(self.at[name])]
+            if inside:
+                self._drop(min(inside))
+        if self.outer and self.open[self.outer[-1]] == "p":
+            self._drop(self.outer[-1])
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
             self.flush()
-            for depth in range(len(self.open) - 1, -1, -1):
-                name = self.open[depth][0]
-                if name == tag and tag in IMPLIED_END or name == "p":
-                    self._drop(depth)
-                    break
-                if name not in INLINE:
-                    break
+            self._end_implied(tag)
         if tag in VOID:
             return
         marks = [tag]
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 marks += [("#" if name == "id" else ".") + v.lower() for v in value.split()]
-        above = self.open[-1][1] if self.open else ()
+        above = self.paths[-1] if self.paths else ()
+        if tag not in INLINE:
+            self.outer.append(len(self.open))
+        self.at[tag].append(len(self.open))
+        self.open.append(tag)
         # Inline tags say nothing about a block's place; very deep nesting adds nothing.
-        self.open.append((tag, above if tag in INLINE or len(above) > 60 else above + tuple(marks)))
+        self.paths.append(above if tag in INLINE or len(above) > 60 else above + tuple(marks))
         self.silent += tag in SILENT
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.flush()
-        for depth in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[depth][0] == tag:
-                self._drop(depth)
-                break
+        if self.at[tag]:
+            self._drop(self.at[tag][-1])
 
     def handle_data(self, data):
         if self.silent:
             return
         if not self.parts or not self.path:
-            self.path = self.open[-1][1] if self.open else ()
+            self.path = self.paths[-1] if self.paths else ()
         self.parts.append(data)
-        if any(name == "a" for name, _ in self.open[-4:]):
+        if "a" in self.open[-4:]:
             self.linked += len(data.strip())
 
 

@@ -46,6 +46,19 @@ def test_other_page_parts_are_left_out(spark, labeller):
     assert got.count() == 6
 
 
+def test_left_out_end_tags_do_not_nest():
+    def place(inner):
+        found = main_text.blocks(f"<body><article>{inner}</article><footer>End</footer>")
+        return {b.text: main_text.vectors([b])[0, :main_text.PATH_SIZE].tolist() for b in found}
+
+    plain = place("")["End"]
+    assert place("<table>" + "<tr><td>a<td>b" * 300 + "</table>")["End"] == plain
+    assert place("<dl>" + "<dt>a<dd><p>b" * 300 + "</dl>")["End"] == plain
+    assert place("<div>" * 300)["End"] == plain
+    inner = place("<table><tr><td><table><tr><td>in</table>after<tr><td>next</table>")
+    assert inner["after"] == inner["next"] == inner["in"]
+
+
 def test_gradient_matches_differences():
     rnd = np.random.default_rng(3)
     x, mask = main_text._padded([rnd.normal(size=(n, main_text.INPUT)).astype(np.float32) for n in (4, 2)])
