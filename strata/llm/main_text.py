@@ -17,9 +17,10 @@ import math
 import random
 from bisect import bisect
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -58,9 +59,37 @@ OTHER_PARTS = [
     "div #menu", "div #nav"]
 
 
+_OTHER_MARKS = {m for part in OTHER_PARTS for m in part.split() if m not in ("div", "section", "ol")}
+
+
+def _bits(marks: Iterable[str]) -> int:
+    """Hashed positions of tags, classes and ids, as the bits of one number."""
+    found = 0
+    for mark in marks:
+        found |= 1 << crc32(mark.encode()) % PATH_SIZE
+    return found
+
+
+class Place(NamedTuple):
+    """What the elements down to some element say; its size doesn't grow with their number."""
+
+    marks: int = 0  # hashed positions of all their marks
+    hidden: int = 0  # the same if the article's own tag were a div
+    article: Place | None = None  # the place of the outermost article tag
+    other: bool = False  # within another part of the page
+
+    def down(self, marks: Iterable[str]) -> Place:
+        """The place of an element with these marks, its tag first, inside this one."""
+        tag, *more = marks
+        inner = Place(self.marks | _bits([tag]), self.hidden | _bits(["div" if tag in ARTICLE else tag]))
+        return Place(inner.marks | _bits(more), inner.hidden | _bits(more),
+                     self.article or (inner if tag in ARTICLE else None),
+                     self.other or not _OTHER_MARKS.isdisjoint((tag, *more)))
+
+
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    place: Place
     text: str
     linked: int  # characters inside links
 
@@ -71,16 +100,16 @@ class _Blocks(HTMLParser):
         self.open: list[str] = []  # element names
         self.at: defaultdict[str, list[int]] = defaultdict(list)  # depths of the open elements of each name
         self.outer: list[int] = []  # depths of the open block-level elements
-        self.paths: list[tuple[str, ...]] = []  # path down to each open element
+        self.places: list[Place] = []  # of the open elements
         self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.path: tuple[str, ...] = ()
+        self.place = Place()
         self.linked = self.silent = 0
 
     def flush(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(self.path, text, self.linked))
+            self.blocks.append(Block(self.place, text, self.linked))
         self.parts, self.linked = [], 0
 
     def _drop(self, depth: int):
@@ -89,7 +118,7 @@ class _Blocks(HTMLParser):
             self.silent -= name in SILENT
             if name not in INLINE:
                 self.outer.pop()
-        del self.open[depth:], self.paths[depth:]
+        del self.open[depth:], self.places[depth:]
 
     def _end_implied(self, tag: str):
         if tag in IMPLIED_END:
@@ -113,13 +142,13 @@ class _Blocks(HTMLParser):
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 marks += [("#" if name == "id" else ".") + v.lower() for v in value.split()]
-        above = self.paths[-1] if self.paths else ()
+        above = self.places[-1] if self.places else Place()
         if tag not in INLINE:
             self.outer.append(len(self.open))
         self.at[tag].append(len(self.open))
         self.open.append(tag)
-        # Inline tags say nothing about a block's place; very deep nesting adds nothing.
-        self.paths.append(above if tag in INLINE or len(above) > 60 else above + tuple(marks))
+        # Inline tags say nothing about a block's place.
+        self.places.append(above if tag in INLINE else above.down(marks))
         self.silent += tag in SILENT
 
     def handle_endtag(self, tag):
@@ -131,8 +160,8 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if self.silent:
             return
-        if not self.parts or not self.path:
-            self.path = self.paths[-1] if self.paths else ()
+        if not self.parts or not self.place.marks:
+            self.place = self.places[-1] if self.places else Place()
         self.parts.append(data)
         if "a" in self.open[-4:]:
             self.linked += len(data.strip())
@@ -151,8 +180,8 @@ def vectors(page: list[Block]) -> np.ndarray:
     """One row of inputs for each block."""
     out = np.zeros((len(page), INPUT), np.float32)
     for row, block in zip(out, page):
-        for mark in set(block.path):
-            row[crc32(mark.encode()) % PATH_SIZE] = 1
+        row[:PATH_SIZE] = np.unpackbits(np.frombuffer(block.place.marks.to_bytes(PATH_SIZE // 8, "little"), np.uint8),
+                                        bitorder="little")
         words = block.text.lower().encode("utf-8", "replace").split()
         counts = np.bincount([crc32(w) % WORD_SIZE for w in words], minlength=WORD_SIZE)
         row[PATH_SIZE:-3] = counts / len(words)
@@ -164,23 +193,21 @@ def training_page(html: str) -> tuple[np.ndarray, np.ndarray] | None:
     """Inputs and labels from a page that marks its article; None for other pages."""
     rnd = random.Random(crc32(html.encode("utf-8", "replace")))
     page = blocks(html)
-    others = {m for part in OTHER_PARTS for m in part.split() if m not in ("div", "section", "ol")}
-    main = [bool(ARTICLE & set(b.path)) and not others & set(b.path) for b in page]
+    main = [b.place.article is not None and not b.place.other for b in page]
     if not any(main):
         return None
     start = rnd.randrange(max(1, len(page) - SAMPLE_BLOCKS + 1))
     labelled = list(zip(page, main))[start:start + SAMPLE_BLOCKS]
     words = [w for b, _ in labelled for w in b.text.split()[:50]]
-    inside = next(b.path for b, m in zip(page, main) if m)
-    inside = inside[:next(i for i, mark in enumerate(inside) if mark in ARTICLE) + 1]
+    inside = next(b.place.article for b, m in zip(page, main) if m)
     for part in rnd.sample(OTHER_PARTS, 6):
-        around = inside if rnd.random() < 0.4 else ("html", "body")
+        around = inside if rnd.random() < 0.4 else Place().down(("html", "body"))
         text = " ".join(rnd.choices(words, k=rnd.choice((2, 8, 30, 80))))
-        new = [(Block((*around, *part.split(), *rnd.choice(((), ("p",), ("ul", "li")))), text, 0), False)] * rnd.choice((1, 1, 3))
+        new = [(Block(around.down((*part.split(), *rnd.choice(((), ("p",), ("ul", "li"))))), text, 0), False)] * rnd.choice((1, 1, 3))
         at = rnd.randrange(len(labelled) + 1)
         labelled[at:at] = new
     if rnd.random() < 0.4:
-        labelled = [(Block(tuple("div" if m in ARTICLE else m for m in b.path), b.text, b.linked), m) for b, m in labelled]
+        labelled = [(Block(Place(b.place.hidden), b.text, b.linked), m) for b, m in labelled]
     return vectors([b for b, _ in labelled]), np.array([m for _, m in labelled], np.float32)
 
 

@@ -59,6 +59,12 @@ def test_left_out_end_tags_do_not_nest():
     assert inner["after"] == inner["next"] == inner["in"]
 
 
+def test_places_differ_below_many_classes():
+    around = "".join(f'<div class="{" ".join(f"c{k % 3}{n}" for n in range(10))}">' for k in range(12))
+    text, menu = main_text.vectors(main_text.blocks(f"{around}<article>Text</article><nav>Menu</nav>"))[:, :main_text.PATH_SIZE]
+    assert (text != menu).any()
+
+
 def test_gradient_matches_differences():
     rnd = np.random.default_rng(3)
     x, mask = main_text._padded([rnd.normal(size=(n, main_text.INPUT)).astype(np.float32) for n in (4, 2)])
