@@ -311,17 +311,23 @@ class BlockLabeller:
 
 
 def fit_labeller(pages: DataFrame, sample: int = SAMPLE) -> BlockLabeller:
-    """A labeller learnt from about ``sample`` of ``pages (html)``, chosen by a hash of their text."""
-    total = max(1, pages.count())
+    """A labeller learnt from at most ``sample`` different ``pages (html)``, those with the least hashes."""
+    hashed = pages.where(F.col("html").isNotNull()).select(F.xxhash64("html").alias("hash"), "html")
+    chosen = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(sample).collect()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # copies of a page count once
         for batch in batches:
-            found = [e for html in batch["html"].to_pylist() if html and (e := training_page(html))]
-            yield pa.record_batch([pa.array([a.tobytes() for a, _ in found], pa.binary()),
-                                   pa.array([b.tobytes() for _, b in found], pa.binary())], ["x", "y"])
-
-    rows = pages.select("html").where(F.pmod(F.xxhash64("html"), F.lit(total)) < sample).mapInArrow(
-        run, "x binary, y binary").collect()
+            found = []
+            for key, html in zip(batch["hash"].to_pylist(), batch["html"].to_pylist()):
+                if key not in seen and (example := training_page(html)):
+                    found.append((key, *(part.tobytes() for part in example)))
+                seen.add(key)
+            yield pa.record_batch([pa.array([f[k] for f in found], kind) for k, kind in enumerate(
+                (pa.int64(), pa.binary(), pa.binary()))], ["hash", "x", "y"])
+
+    rows = hashed.where(F.col("hash").isin(chosen)).mapInArrow(run, "hash long, x binary, y binary").dropDuplicates(
+        ["hash"]).collect()
     examples = sorted((r.x, r.y) for r in rows)
     return BlockLabeller.fit([(np.frombuffer(x, np.float32).reshape(-1, INPUT), np.frombuffer(y, np.float32))
                               for x, y in examples])

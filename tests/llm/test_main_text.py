@@ -79,6 +79,16 @@ def test_gradient_matches_differences():
         assert abs((loss(weights + step) - loss(weights - step)) / 2e-2 - slope[i, j]) < 1e-3 * (1 + abs(slope[i, j]))
 
 
+def test_copies_of_a_page_are_learnt_from_once(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(main_text.BlockLabeller, "fit", learnt.append)
+    pages = [(f"<article>Page {k % 9 if k < 90 else 0}</article>",) for k in range(300)] + [(None,)]
+    df = spark.createDataFrame(pages, "html string").repartition(4)
+    main_text.fit_labeller(df, sample=5)
+    main_text.fit_labeller(df, sample=50)
+    assert [len(examples) for examples in learnt] == [5, 9]
+
+
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert main_text.main_text(none, main_text.fit_labeller(none)).collect() == []
