@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.llm import bpe, decontaminate, exact_dedup, quality, simhash
 from strata.llm.text import read_table
@@ -38,9 +39,15 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Token ids of each document, by the vocabulary file given or the one in ``TOKENIZER_DIR``."""
+    """Token ids of each document and a digest of the text they decode to.
+
+    The vocabulary is the file given or the one in ``TOKENIZER_DIR``.
+    """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
-    return bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary).drop("text")
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary).drop("text")
+    decoded = bpe.decode(encoded.withColumn("ids", F.col("tokens")), vocabulary)
+    return decoded.select("doc_id", "lang", "source", "n_tokens", F.col("ids").alias("tokens"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -48,7 +55,7 @@ STAGES = [
     ("exact dedup", drop_exact_copies),
     ("SimHash near-dedup", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_passages),
-    ("BPE encoding", encode_tokens),
+    ("BPE encoding and decoding", encode_tokens),
 ]
 
 
