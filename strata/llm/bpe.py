@@ -13,6 +13,7 @@ them.  Token ids equal that library's.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import unicodedata
@@ -30,7 +31,9 @@ from strata.llm.text import read_table, slices
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 _WORD_END = "</w>"
-_CACHED_WORDS = 250_000
+_CACHE_BYTES = 48 << 20
+_ENTRY_BYTES = 200  # about what a cached word takes besides its own bytes
+_SLICE_BYTES = 1 << 20
 _NO_RANK = np.iinfo(np.int64).max
 
 
@@ -46,6 +49,7 @@ class Encoder:
 
     def __init__(self, spec: str):
         self.spec = spec
+        self._cached = 0  # bytes, about
 
     def __reduce__(self):
         return Encoder, (self.spec,)
@@ -131,13 +135,16 @@ class Encoder:
             parts = special.split(text) if any(s in text for s in self.special) else [text]
             found.append([w for i, part in enumerate(parts)
                           for w in ([part] if i % 2 else self.words.findall(self._normal(part)))])
-        if len(self._cache) > _CACHED_WORDS:
+        if self._cached > _CACHE_BYTES:
             self._cache.clear()
+            self._cached = 0
         if not self._cache:
             self._cache.update({s: i.to_bytes(4, "little") for s, i in self.special.items()})
         new = [w for w in {w: None for part in found for w in part} if w not in self._cache]
         if new:
-            self._cache.update(zip(new, self.merge(new)))
+            merged = self.merge(new)
+            self._cache.update(zip(new, merged))
+            self._cached += sum(map(len, new)) + sum(map(len, merged)) + _ENTRY_BYTES * len(new)
         return [b"".join(map(self._cache.__getitem__, part)) for part in found]
 
     @cached_property
@@ -177,6 +184,31 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def encode_and_check(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """:func:`encode`, with ``decoded_sha256``: the digest, in hex, of the text that the tokens decode to.
+
+    Texts are encoded, decoded and digested in one pass, and neither the
+    decoded texts nor the original ones leave it: ``text`` is dropped.
+    """
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    added = [StructField("n_tokens", LongType()), StructField("tokens", BinaryType()),
+             StructField("decoded_sha256", StringType())]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", _SLICE_BYTES):
+                ids = encoder.encode([t or "" for t in part["text"].to_pylist()])
+                digests = [hashlib.sha256(encoder.decode(np.frombuffer(i, "<u4"))).hexdigest() for i in ids]
+                rest = [n for n in part.schema.names if n != "text"]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part[n] for n in rest), pa.array([len(i) // 4 for i in ids], pa.int64()),
+                     pa.array(ids, pa.binary()), pa.array(digests, pa.string())], [*rest, *(f.name for f in added)])
+
+    docs = docs.drop(*(f.name for f in added))
+    return docs.mapInArrow(run, StructType([*docs.drop("text").schema, *added]))
+
+
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``encoded (tokens, ...)`` with ``decoded``, the text of the tokens, in place of ``tokens``."""
     with open(vocabulary, encoding="utf-8") as file:
@@ -197,10 +229,8 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str, vocabulary: str) -> DataFrame:
     """Digests of the token ids and of the decoded text of every document."""
-    encoded = encode(read_table(spark, folder, "documents", "doc_id", "text"), vocabulary)
-    hashed = encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), "tokens")
-    return decode(hashed, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_and_check(read_table(spark, folder, "documents", "doc_id", "text"), vocabulary)
+    return encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def encode_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,6 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -147,9 +146,11 @@ def _sensitive(spans: DataFrame) -> DataFrame:
         F.struct(F.lit(0.0).alias("label"), ((1 - F.col("chance")) * F.col("n")).alias("weight")))).alias("e"))
     model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30).fit(
         features.transform(examples.select("*", "e.*")))
-    decided = model.transform(features.transform(counts)).where(vector_to_array("probability")[1] >= 0.5)
+    # Written as arithmetic: a chance of at least one half is a weighted sum of at least zero.
     keys = [*LABELERS, *FORMS]
-    return open_spans.join(F.broadcast(decided.select(*keys)), keys, "left_semi")  # at most a few thousand rows
+    score = sum((F.col(k) * float(w) for k, w in zip(keys, model.coefficients)), F.lit(float(model.intercept)))
+    accepted = stored(counts.where(score >= 0).select(*keys), "pii-accepted")
+    return open_spans.join(F.broadcast(accepted), keys, "left_semi")  # at most a few thousand rows
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

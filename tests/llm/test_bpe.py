@@ -64,3 +64,16 @@ def test_odd_rows_keep_their_columns(spark, path, library):
     assert sorted((r["odd name"] or 0, r.n_tokens, r.decoded) for r in got.collect()) == [
         (0, 2, "two</w> words</w>")] * 2 + [(1, 0, ""), (2, 0, "")]
     assert bpe.encode(df.limit(0), path).collect() == []
+
+
+def test_one_pass_equals_two(spark, path, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHE_BYTES", 1000)  # the cache is emptied again and again
+    rows = [(i, t) for i, t in enumerate([None, "", "Two words", "Two words", "ab" * 3000, "<|endoftext|> É 😀"] * 5)]
+    df = spark.createDataFrame(rows, "n_tokens int, text string").withColumnRenamed("n_tokens", "row")
+    once = bpe.encode_and_check(df.selectExpr("*", "'kept' AS `odd name`", "1 AS decoded_sha256"), path)
+    assert once.columns == ["row", "odd name", "n_tokens", "tokens", "decoded_sha256"]
+    encoded = bpe.encode(df, path)
+    decoded = {r.row: r.decoded for r in bpe.decode(encoded, path).collect()}
+    assert sorted((r.row, r.n_tokens, bytes(r.tokens), r.decoded_sha256) for r in once.collect()) == sorted(
+        (r.row, r.n_tokens, bytes(r.tokens), hashlib.sha256(decoded[r.row].encode()).hexdigest())
+        for r in encoded.collect())

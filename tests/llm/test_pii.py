@@ -74,5 +74,10 @@ def test_classifier_tells_secrets_from_harmless_strings(spark):
     assert all(got[i] == "secret:13:53" for i, _ in secrets) and not any(got[i] for i, _ in harmless)
 
 
+def test_plan_holds_no_functions_that_only_the_driver_has(spark, corpus_dir):
+    plan = pii.personal_data_job(spark, corpus_dir)._jdf.queryExecution().toString()
+    assert "UDF" not in plan
+
+
 def test_no_rows(spark):
     assert pii.find_personal_data(spark.createDataFrame([], DOCS)).collect() == []
