@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.llm import bpe, decontaminate, exact_dedup, quality, simhash
 from strata.llm.text import read_table
@@ -44,10 +43,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str, vocabulary:
     The vocabulary is the file given or the one in ``TOKENIZER_DIR``.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary).drop("text")
-    decoded = bpe.decode(encoded.withColumn("ids", F.col("tokens")), vocabulary)
-    return decoded.select("doc_id", "lang", "source", "n_tokens", F.col("ids").alias("tokens"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.encode_and_check(docs.select("doc_id", "lang", "source", "text"), vocabulary)
 
 
 STAGES = [
