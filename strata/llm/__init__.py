@@ -13,4 +13,7 @@ Each module holds one operator with a general interface and a job function of
 * :mod:`main_text` - main text of web pages by a recurrent block labeller
 * :mod:`bpe` - byte-pair encoding and decoding
 * :mod:`decontaminate` - benchmark passages found by a positional index
+* :mod:`fingerprints` - mergeable sketches that estimate what texts share
+* :mod:`collocations` - phrases that occur more often than their parts suggest
+* :mod:`conversation_tries` - shared beginnings of conversations, in double-array tries
 """
