@@ -5,7 +5,8 @@ task.  :func:`with_dense_key` instead range-partitions the rows on the order,
 with a random tie breaker so that even a key (or a group of identical rows)
 holding a large share of the table is spread over many partitions, and sorts
 each partition.  A row's key is its position in its partition plus the number
-of rows in the partitions before it, which a small stored table holds.
+of rows in the partitions before it: one number per partition, which the driver
+adds up.
 
 The input is written first, so its joins run once although range boundaries
 are sampled.  The ranged rows are written too: that fixes each row's position
@@ -19,7 +20,9 @@ join on a key but do not return it need no more.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.sources.workspace import new_work_dir, stored
@@ -57,13 +60,11 @@ def with_dense_key(
     ranged.select(*cols, F.spark_partition_id().alias("_part"), position.alias("_pos")).write.parquet(f"{path}/ranged")
     rows = spark.read.parquet(f"{path}/ranged")
 
-    # One row per range: this window holds no more rows than there were tasks.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    (rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-     .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-     .write.parquet(f"{path}/offsets"))
-    key = (F.col("_before") + F.col("_pos") + F.lit(1)).cast("bigint")
-    return rows.join(spark.read.parquet(f"{path}/offsets"), "_part").select(key.alias(name), *cols)
+    sizes = dict(rows.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    before = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1))
+    # A plain projection of stored rows, so joins know the size of the result.
+    key = F.lit(before)[F.col("_part")] + F.col("_pos")
+    return rows.select(key.cast("bigint").alias(name), *cols)
 
 
 def with_row_id(df: DataFrame, name: str) -> DataFrame:

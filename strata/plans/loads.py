@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata.operators.checks import require_primary_key
 from strata.plans import reports as R
-from strata.plans.gold import KpiGold, ProcGold, StarGold
+from strata.plans.gold import KpiGold, LastingKeys, ProcGold, StarGold
 from strata.plans.inspect import star_lines_by_key
 from strata.sources.csv_extracts import read_raw_extract, read_typed_extract
 from strata.sources.schemas import SOURCE_TABLES
@@ -121,7 +121,8 @@ def _write_layer(wh: Warehouse, layer: str, tables: dict[str, Callable[[], DataF
 
 def load_bronze(spark: SparkSession, wh: Warehouse, source_dir: str | None, raw: bool = False,
                 profile: str = "proc", refresh_id: str | None = None, attempt_id: str | None = None,
-                paths: dict[str, str] | None = None) -> list[tuple[str, int]]:
+                paths: dict[str, str] | None = None,
+                reader: Callable[[SparkSession, str, str], DataFrame] | None = None) -> list[tuple[str, int]]:
     """Land the six extracts ``{source_dir}/{table}.csv`` as bronze tables.
 
     ``raw`` keeps identifiers and sales numbers as decimals and dates and cost
@@ -129,11 +130,13 @@ def load_bronze(spark: SparkSession, wh: Warehouse, source_dir: str | None, raw:
     50 characters.  A bad field fails the load, naming the table, and the
     previous bronze layer stays current.  ``paths`` names the files of single
     tables instead; the other tables then stay as they were last loaded.
+    ``reader`` reads a table's file in another way, such as
+    :func:`strata.sources.multiline_csv.read_multiline_extract`.
     """
     earlier = wh.current("bronze", profile) if paths else None
     kept = [{"run_id": earlier["run_id"]} | o for o in earlier["objects"] if o["name"] not in paths] if earlier else []
     paths = paths or {t: f"{source_dir.rstrip('/')}/{t}.csv" for t in SOURCE_TABLES}
-    reader = read_raw_extract if raw else read_typed_extract
+    reader = reader or (read_raw_extract if raw else read_typed_extract)
     tables = {t: (lambda t=t: reader(spark, paths[t], t)) for t in paths}
     return _write_layer(wh, "bronze", tables, profile, refresh_id, attempt_id, kept=kept)
 
@@ -178,15 +181,24 @@ def gold_frames(profile: str, g) -> dict[str, DataFrame]:
 
 
 def load_gold(spark: SparkSession, wh: Warehouse, profile: str,
-              refresh_id: str | None = None, attempt_id: str | None = None) -> list[tuple[str, int]]:
+              refresh_id: str | None = None, attempt_id: str | None = None,
+              lasting_keys: bool = False) -> list[tuple[str, int]]:
     """Publish the gold objects of ``profile`` over the latest silver layer of that profile.
 
+    With ``lasting_keys`` (proc profile), customers and products keep the
+    surrogate keys of earlier such loads, and new ones get unused keys.
+
     Views are published in place of earlier definitions, so a rerun succeeds;
     the star tables are written clustered by their lookup keys, and the date
     dimension's key must be non-NULL and unique before anything is published.
     """
+    if lasting_keys and profile != "proc":
+        raise ValueError("only the proc profile has lasting keys")
     source_run, silver = wh.read_layer("silver", profile)
-    model = gold_model(profile, silver)
+    if lasting_keys:
+        model = ProcGold(silver, keys=LastingKeys(f"{wh.root}/_keys", len(wh.publications("gold")) + 1))
+    else:
+        model = gold_model(profile, silver)
     if profile == "kpi":
         model.store_fact()  # four views are counted over it
     frames = gold_frames(profile, model)
@@ -241,7 +253,8 @@ def unfinished_refresh(wh: Warehouse, profile: str, files: str) -> str | None:
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, profile: str,
-                      resume: bool = True, stop_after: str | None = None) -> tuple[str, list[tuple[str, str, int]]]:
+                      resume: bool = True, stop_after: str | None = None,
+                      lasting_keys: bool = False) -> tuple[str, list[tuple[str, str, int]]]:
     """Run bronze, silver and gold of ``profile`` in order; returns (refresh id, counts).
 
     A layer starts only after the previous one was published.  When the last
@@ -252,6 +265,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, profile:
     Each start has its own ``run_id`` in the audit table; that of the first
     start is the refresh id.  ``stop_after`` ends the run after the named layer
     (a planned stop, as a scheduler's time window would impose).
+    ``lasting_keys``: see :func:`load_gold`.
     """
     wh = Warehouse(spark, root)
     files = json.dumps({t: file_states(spark, f"{source_dir.rstrip('/')}/{t}.csv") for t in SOURCE_TABLES})
@@ -264,7 +278,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str, profile:
     loaders = {
         "bronze": lambda: load_bronze(spark, wh, source_dir, raw=(profile == "star"), profile=profile, **ids),
         "silver": lambda: load_silver(spark, wh, profile, **ids),
-        "gold": lambda: load_gold(spark, wh, profile, **ids),
+        "gold": lambda: load_gold(spark, wh, profile, lasting_keys=lasting_keys, **ids),
     }
     result: list[tuple[str, str, int]] = []
     for layer in LAYERS:
