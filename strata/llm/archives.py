@@ -20,6 +20,7 @@ every task.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import uuid
@@ -37,6 +38,8 @@ CAPTURE = ("record_id string, uri string, ip string, date string, http_header bi
 RECORD = ("record_id string, record_type string, uri string, refers_to_id string, http_header binary, "
           "payload binary, payload_digest string, payload_bytes long")
 _END = b"\r\n\r\n"
+#: Fields of the line that begins an archive, whatever its version (in version 2 others stand among them).
+_VERSION_FIELDS = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
 
 
 def _split_http(content: bytes) -> tuple[bytes, bytes]:
@@ -47,39 +50,72 @@ def _split_http(content: bytes) -> tuple[bytes, bytes]:
     return head + end, payload
 
 
-def parse_arc(name: str, data: bytes) -> Iterator[tuple]:
+def _warc_date(digits: str) -> str | None:
+    """A date of 4 to 14 digits as WARC writes it; digits that make no valid date are left out from the end."""
+    for length in range(14, 3, -2):
+        padded = digits[:length] + "00000101000000"[len(digits[:length]):]
+        try:
+            return dt.datetime.strptime(padded, "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ").zfill(20)
+        except ValueError:
+            continue
+    return None
+
+
+def _header_at(data: bytes, at: int, fields: list[str], strict: bool) -> tuple[list[str], int, int] | None:
+    """Fields of the record header at ``at`` and where the record's content starts and stops, if there is one.
+
+    The content must fit in the file and end where a line ends.  Where the last
+    record's end is not known (``strict``), the line must also have a URL and a date.
+    """
+    begin = data.find(b"\n", at) + 1
+    # Only the URL may hold spaces of its own.
+    values = data[at:begin].decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(fields) - 1)
+    if not begin or not (values[-1].isascii() and values[-1].isdigit()):
+        return None
+    stop = begin + int(values[-1])
+    if stop > len(data) or data[stop:stop + 1] not in (b"", b"\n", b"\r"):
+        return None
+    date = dict(zip(fields, values)).get("Archive-date", "")
+    if len(values) < len(fields) or strict and not (":" in values[0] and date.isdigit()):
+        return None
+    return values, begin, stop
+
+
+def parse_arc(name: str, data: bytes, skipped: list[tuple[int, int]] | None = None) -> Iterator[tuple]:
     """Captures in the ARC file ``name``, plain or gzipped, by the fields of ``CAPTURE``.
 
-    Records without a length, or cut short by the end of the file, end the archive.
+    After a damaged header or a record cut short, reading goes on at the next
+    line that begins a record.  ``skipped`` gets the byte ranges passed over
+    (of the unpacked file).
     """
     if data[:2] == b"\x1f\x8b":
         data = gzip.decompress(data)
-    fields, at = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"], 0
+    fields, at, lost = _VERSION_FIELDS, 0, None
     while at < len(data):
-        stop = data.find(b"\n", at)
-        line = data[at:stop].decode("utf-8", "replace").rstrip("\r")
-        if stop < 0:
-            return
-        if not line:  # between records
-            at = stop + 1
+        if lost is None and data[at:at + 1] in (b"\n", b"\r"):  # between records
+            at += 1
             continue
-        *_, length = line.split(" ")
-        if not length.isdigit() or stop + 1 + int(length) > len(data):
-            return
-        content = data[stop + 1:stop + 1 + int(length)]
-        start, at = at, stop + 1 + int(length)
-        if line.startswith("filedesc:"):  # version line, then the names of the fields
-            names = content.decode("utf-8", "replace").split("\n")[1].split()
-            fields = names or fields
+        about = data.startswith(b"filedesc:", at)
+        found = _header_at(data, at, _VERSION_FIELDS if about else fields, strict=lost is not None)
+        if found is None:
+            lost = at if lost is None else lost
+            at = data.find(b"\n", at) + 1 or len(data)
             continue
-        # Only the URL may hold spaces of its own.
-        values = dict(zip(fields, line.rsplit(" ", len(fields) - 1)))
+        if lost is not None and skipped is not None:
+            skipped.append((lost, at))
+        values, begin, stop = found
+        start, at, lost, content = at, stop, None, data[begin:stop]
+        if about:  # version line, then the names of the fields
+            fields = (content.decode("utf-8", "replace").split("\n") + [""])[1].split() or fields
+            continue
+        named = dict(zip(fields, values))
         header, payload = _split_http(content)
-        digits = values.get("Archive-date", "").ljust(14, "0")[:14]
-        date = f"{digits[:4]}-{digits[4:6]}-{digits[6:8]}T{digits[8:10]}:{digits[10:12]}:{digits[12:]}Z"
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         record_id = f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{start}')}"
-        yield record_id, values.get("URL"), values.get("IP-address"), date, header, payload, digest, len(payload)
+        yield (record_id, named.get("URL"), named.get("IP-address"), _warc_date(named.get("Archive-date", "")),
+               header, payload, digest, len(payload))
+    if lost is not None and skipped is not None:
+        skipped.append((lost, len(data)))
 
 
 def parse_warc(name: str, data: bytes) -> Iterator[tuple]:
@@ -90,6 +126,11 @@ def parse_warc(name: str, data: bytes) -> Iterator[tuple]:
     while (stop := data.find(_END, at)) >= 0:
         lines = data[at:stop].decode("utf-8", "replace").split("\r\n")
         named = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
+        if not named.get("content-length", "").isdigit():  # no telling where it ends: go on at the next record
+            at = data.find(b"WARC/", stop)
+            if at < 0:
+                return
+            continue
         at = stop + 4 + int(named["content-length"])
         header, payload = _split_http(data[stop + 4:at])
         at += len(_END)
@@ -108,7 +149,7 @@ def _read(spark: SparkSession, path: str, parse: Callable[[str, bytes], Iterator
                 held, size = [], 0
                 for record in parse(batch["path"][row].as_py(), batch["content"][row].as_py()):
                     held.append(record)
-                    size += len(record[names.index("payload")])
+                    size += sum(len(value) for value in record if isinstance(value, bytes))
                     if size > 4 << 20:
                         yield _batch(held)
                         held, size = [], 0
@@ -129,6 +170,17 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, parse_arc, CAPTURE)
 
 
+def damaged_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """Byte ranges that :func:`read_arc` passes over because no record could be read: ``path``, ``start``, ``stop``."""
+    def parse(name: str, data: bytes) -> Iterator[tuple]:
+        skipped: list[tuple[int, int]] = []
+        for _ in parse_arc(name, data, skipped):
+            pass
+        return ((name, *both) for both in skipped)
+
+    return _read(spark, path, parse, "path string, start long, stop long")
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Records in all WARC files under ``path``; ``payload_bytes`` is that of the full payload."""
     return _read(spark, path, parse_warc, RECORD)
