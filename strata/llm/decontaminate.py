@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from strata.llm.text import read_table, slices, utf8_batches
+from strata.llm.text import free_names, read_table, slices, utf8_batches
 from strata.sources.workspace import stored
 
 WINDOW = 13  # words
@@ -233,10 +233,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all their columns."""
+    bad_id, bad_hash = free_names(docs, "bad_id", "bad_hash")
     found = find_benchmark(docs, benchmark).where("contaminated").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        F.col("doc_id").alias(bad_id), F.col("text_hash").alias(bad_hash))
     bad = stored(found.distinct(), "contaminated")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col(bad_id)) & (F.xxhash64("text") == F.col(bad_hash))
     return docs.join(bad, same, "left_anti")
 
 

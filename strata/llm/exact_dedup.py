@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.text import ascii_lower, read_table
+from strata.llm.text import ascii_lower, free_names, read_table
 from strata.sources.workspace import new_work_dir, stored
 
 
@@ -85,11 +85,12 @@ def deduplicate(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
 def new_documents(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     """The rows of ``docs`` that :func:`deduplicate` keeps, with all their columns."""
     deduplicate(docs, index, batch)
-    latest = Window.partitionBy("_digest").orderBy(F.col("doc_id").desc_nulls_last())
-    added = index.read().where(F.col("batch") == batch).select(F.col("digest").alias("_digest"))
-    return (docs.withColumn("_digest", text_digest(F.col("text")))
-            .withColumn("_place", F.row_number().over(latest)).where("_place = 1")
-            .join(added, "_digest", "left_semi").select(*[f"`{c}`" for c in docs.columns]))
+    digest, place = free_names(docs, "digest", "place")
+    latest = Window.partitionBy(digest).orderBy(F.col("doc_id").desc_nulls_last())
+    added = index.read().where(F.col("batch") == batch).select(F.col("digest").alias(digest))
+    return (docs.withColumn(digest, text_digest(F.col("text")))
+            .withColumn(place, F.row_number().over(latest)).where(F.col(place) == 1)
+            .join(added, digest, "left_semi").select(*[f"`{c}`" for c in docs.columns]))
 
 
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

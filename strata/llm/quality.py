@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
-from strata.llm.text import read_table, slices, utf8_batches
+from strata.llm.text import free_names, read_table, slices, utf8_batches
 
 FEATURE_BITS = 20
 PREFIXES = (4, 5, 6)  # bytes of a word's beginning
@@ -161,13 +161,16 @@ def fit_grades(docs: DataFrame, grades: DataFrame, levels: int = GRADES, sample:
     return OrdinalModel.fit([np.frombuffer(r.features, "<u4") for r in rows], np.array([r.grade for r in rows]), levels)
 
 
+GRADE_COLUMNS = ("expected_grade", "tail")
+
+
 def with_grade(docs: DataFrame, model: OrdinalModel, least: int) -> DataFrame:
     """``docs (text, ...)`` with ``expected_grade`` and ``tail``, the chance of a grade of at least ``least``.
 
     A NULL text counts as empty.  Other columns are kept; existing ones of
     these two names are replaced.
     """
-    docs = docs.drop("expected_grade", "tail")
+    docs = docs.drop(*GRADE_COLUMNS)
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,9 +179,9 @@ def with_grade(docs: DataFrame, model: OrdinalModel, least: int) -> DataFrame:
                 tails = np.array([model.value.tails(features(t)) for t in utf8_batches(part["text"])])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(tails.sum(axis=1)), pa.array(tails[:, least - 1])],
-                    [*part.schema.names, "expected_grade", "tail"])
+                    [*part.schema.names, *GRADE_COLUMNS])
 
-    schema = StructType([*docs.schema, StructField("expected_grade", DoubleType()), StructField("tail", DoubleType())])
+    schema = StructType([*docs.schema, *(StructField(c, DoubleType()) for c in GRADE_COLUMNS)])
     return docs.mapInArrow(run, schema)
 
 
@@ -199,7 +202,10 @@ def good_documents(docs: DataFrame, rated: DataFrame, labels: DataFrame, least:
     If it covers none, nothing speaks against any document, and all rows are kept.
     """
     model = fit_grades(rated, label_grades(labels))
-    return with_grade(docs, model, GRADES - 1).where(is_selected(model, least)).select(*[f"`{c}`" for c in docs.columns])
+    # Columns of the names that grades get are set aside, so that they keep their values.
+    own = {name: free for name, free in zip(GRADE_COLUMNS, free_names(docs, *GRADE_COLUMNS)) if name != free}
+    graded = with_grade(docs.withColumnsRenamed(own), model, GRADES - 1).where(is_selected(model, least))
+    return graded.select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def document_grades_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from strata.llm.components import connected_components
-from strata.llm.text import read_table, utf8_batches
+from strata.llm.text import free_names, read_table, utf8_batches
 from strata.sources.workspace import stored
 
 HASH_SEED = 42
@@ -200,9 +200,10 @@ def distinct_documents(docs: DataFrame, shingle: int = 4, max_distance: int = 4)
     One document of each group stays, given that rows which share a ``doc_id``
     differ in their texts.
     """
+    kept_id, kept_hash = free_names(docs, "kept_id", "kept_hash")
     kept = near_duplicates(docs, shingle, max_distance).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+        F.col("doc_id").alias(kept_id), F.col("text_hash").alias(kept_hash))
+    same = F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.xxhash64("text") == F.col(kept_hash))
     return docs.join(stored(kept, "distinct-documents"), same, "left_semi")
 
 

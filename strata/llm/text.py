@@ -17,6 +17,17 @@ def read_table(spark: SparkSession, folder: str, table: str, *columns: str) -> D
     return spark.read.parquet(f"{folder}/{table}.parquet").select(*(columns or ["*"]))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores put before it until no column of ``df`` has the name."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        free.append(name)
+    return free
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character alone; NULL stays NULL.
 
