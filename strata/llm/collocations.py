@@ -208,8 +208,10 @@ def collocations(docs: DataFrame, support: int = SUPPORT, best: int = BEST) -> D
     kept = scored.join(around, ["lang", "phrase"], "left").where(
         F.coalesce(100 * F.col("around") < INSIDE_PERCENT * F.col("cut.a"), F.lit(True)))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("cut.a"), "phrase"))
-    return kept.withColumn("rank", place.cast("long")).where(F.col("rank") <= best).join(F.broadcast(sizes), "lang").select(
-        "lang", "rank", "phrase", "cut.a", "cut.l", "cut.r", "n", "cut.score")
+    # Compared as it is, the rank lets every task keep only its own best rows before they meet.
+    top = kept.withColumn("rank", place).where(F.col("rank") <= best)
+    return top.join(F.broadcast(sizes), "lang").select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "cut.a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
