@@ -97,7 +97,7 @@ class OrdinalModel:
         A weight is the difference of two squares; a quadratic penalty on their
         roots is one on the weight's absolute value, and smooth.
         """
-        rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        rows = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
         columns = np.concatenate([np.zeros(0, np.uint32), *found])
         counts = np.bincount(columns, minlength=1 << FEATURE_BITS)
         common = counts >= MIN_DOCUMENTS
@@ -105,7 +105,8 @@ class OrdinalModel:
         size = int(common.sum())
         row_starts = np.flatnonzero(np.diff(rows, prepend=-1))
         filled = rows[row_starts]
-        by_column = rows[np.argsort(columns, kind="stable")]
+        by_column = rows[np.argsort(columns, kind="stable")].astype(np.int64)
+        del rows  # as long as all features together
         column_starts = np.cumsum(counts[common]) - counts[common]
         pull = penalty * np.sqrt(counts[common]) / len(found)
         # Thresholds start at the shares of the grades; each is kept above the one before by a positive gap.
