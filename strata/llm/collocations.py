@@ -38,6 +38,7 @@ NO_LANGUAGE = "und"
 INSIDE_PERCENT = 80  # a phrase goes if a longer one around it has this share of its occurrences
 BEST = 2000
 
+_RANKED_PARTS = 64  # of a language's phrases, ranked apart at first
 _SLICE_BYTES = 4 << 20
 _MAP_BITS = 27
 _END = b"."  # stands where a piece of text ends
@@ -207,9 +208,12 @@ def collocations(docs: DataFrame, support: int = SUPPORT, best: int = BEST) -> D
         F.max("a").alias("around"))
     kept = scored.join(around, ["lang", "phrase"], "left").where(
         F.coalesce(100 * F.col("around") < INSIDE_PERCENT * F.col("cut.a"), F.lit(True)))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("cut.a"), "phrase"))
-    # Compared as it is, the rank lets every task keep only its own best rows before they meet.
-    top = kept.withColumn("rank", place).where(F.col("rank") <= best)
+    # The best of each part of a language's phrases, then the best of those: no task ranks them all.
+    place = lambda *keys: F.row_number().over(Window.partitionBy("lang", *keys).orderBy(
+        F.desc("cut.score"), F.desc("cut.a"), "phrase"))
+    parted = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(_RANKED_PARTS)))
+    top = parted.withColumn("rank", place("part")).where(F.col("rank") <= best).withColumn("rank", place()).where(
+        F.col("rank") <= best)
     return top.join(F.broadcast(sizes), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "cut.a", "cut.l", "cut.r", "n", "cut.score")
 
