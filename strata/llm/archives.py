@@ -54,8 +54,9 @@ def _warc_date(digits: str) -> str | None:
     """A date of 4 to 14 digits as WARC writes it; digits that make no valid date are left out from the end."""
     for length in range(14, 3, -2):
         padded = digits[:length] + "00000101000000"[len(digits[:length]):]
+        parts = [padded[:4], *(padded[at:at + 2] for at in range(4, 14, 2))]
         try:
-            return dt.datetime.strptime(padded, "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ").zfill(20)
+            return dt.datetime(*map(int, parts)).isoformat() + "Z"
         except ValueError:
             continue
     return None
