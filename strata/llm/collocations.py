@@ -39,7 +39,7 @@ INSIDE_PERCENT = 80  # a phrase goes if a longer one around it has this share of
 BEST = 2000
 
 _RANKED_PARTS = 64  # of a language's phrases, ranked apart at first
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _MAP_BITS = 27
 _END = b"."  # stands where a piece of text ends
 _COUNTED = pa.schema({"lang": pa.string(), "phrase": pa.string(), "count": pa.int64()})
