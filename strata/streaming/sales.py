@@ -33,8 +33,8 @@ def sales_stream(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def _start(writer, every: str | None):
-    # Catch up on everything that has arrived and stop, or keep running.
+def start_stream(writer, every: str | None):
+    """Catch up on everything that has arrived and stop; with ``every``, keep running and return the query."""
     if every is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -57,7 +57,7 @@ def stream_sales_to_silver(spark: SparkSession, landing: str, table: str, checkp
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _start(writer, every)
+    return start_stream(writer, every)
 
 
 def monthly_totals(cleansed: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_monthly_sales(spark: SparkSession, landing: str, totals: str, checkpo
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, every)
+    return start_stream(writer, every)
 
 
 def read_monthly_totals(spark: SparkSession, totals: str) -> DataFrame:
