@@ -6,7 +6,9 @@ windows then run over calendar dates or months, never over sales lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
@@ -17,6 +19,7 @@ from strata.sources.warehouse import Warehouse, new_run_id
 from strata.sources.workspace import new_work_dir
 
 DASHBOARD_EXTRACT = "dashboard_sales"
+DRILLDOWN_KEYS = ["period_level", "product_level", "country_level", "period", "category", "subcategory", "country"]
 TREND_MONTHS = 36
 FORECAST_MONTHS = 3
 
@@ -164,12 +167,55 @@ def dashboard_lines(fact: DataFrame, customers: DataFrame, products: DataFrame)
         "product_line", "sales_amount", "quantity", "price")
 
 
-def publish_dashboard_extract(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Write ``lines`` as the current extract of ``wh``; readers see the earlier one until it is complete."""
+def _drilldown_groups() -> Column:
+    """The groups a sales line belongs to: one at each combination of levels."""
+    none = F.lit(None)
+    periods = [("all", none.cast("date")), *[(p, F.to_date(F.trunc("order_date", p))) for p in ("year", "quarter", "month")]]
+    products = [("all", none, none), ("category", F.col("category"), none),
+                ("subcategory", F.col("category"), F.col("subcategory"))]
+    return F.array(*[
+        F.struct(F.lit(period_level).alias("period_level"), F.lit(product_level).alias("product_level"),
+                 F.lit(country_level).alias("country_level"), period.alias("period"),
+                 category.cast("string").alias("category"), subcategory.cast("string").alias("subcategory"),
+                 country.cast("string").alias("country"))
+        for period_level, period in periods for product_level, category, subcategory in products
+        for country_level, country in (("all", none), ("country", F.col("country")))])
+
+
+def sales_drilldown(lines: DataFrame) -> DataFrame:
+    """Sales, quantity, orders and customers of ``lines`` at every level of date, product and country.
+
+    Lines are first reduced to their finest groups (a month, subcategory and country);
+    only those are spread over the levels.  Orders and customers don't add up, so
+    each is counted once per group: rows of one order or customer stay in the
+    partition they were brought to, and only the counts are shuffled again.
+    """
+    finest = [F.to_date(F.trunc("order_date", "month")).alias("order_date"), "category", "subcategory", "country"]
+    group = F.inline(_drilldown_groups())
+    totals = lines.groupBy(*finest).agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity")).select(
+        "sales", "quantity", group)
+    parts = [totals.groupBy(*DRILLDOWN_KEYS).agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))]
+    for name, key in (("orders", "order_number"), ("customers", "customer_id")):
+        seen = lines.where(F.col(key).isNotNull()).select(key, *finest).distinct().repartition(key)
+        parts.append(seen.select(key, group).distinct().groupBy(*DRILLDOWN_KEYS).agg(F.count(F.lit(1)).alias(name)))
+    counted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    whole = lambda name: F.sum(name).cast("bigint")
+    return counted.groupBy(*DRILLDOWN_KEYS).agg(
+        whole("sales").alias("total_sales"), whole("quantity").alias("total_quantity"),
+        F.coalesce(whole("orders"), F.lit(0)).alias("orders"), F.coalesce(whole("customers"), F.lit(0)).alias("customers"))
+
+
+def publish_extract(wh: Warehouse, layer: str, table: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as the only, current table of ``layer``; readers see the earlier one until it is complete."""
     run_id = new_run_id()
-    rows = wh.write_table("extracts", run_id, DASHBOARD_EXTRACT, lines)
-    wh.publish("extracts", run_id, [{"name": DASHBOARD_EXTRACT, "kind": "TABLE", "stored": True, "row_count": rows}], "proc")
-    return wh.read_table("extracts", DASHBOARD_EXTRACT)
+    count = wh.write_table(layer, run_id, table, rows)
+    wh.publish(layer, run_id, [{"name": table, "kind": "TABLE", "stored": True, "row_count": count}], "proc")
+    return wh.read_table(layer, table)
+
+
+def publish_dashboard_extract(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Write ``lines`` as the current extract for dashboards."""
+    return publish_extract(wh, "extracts", DASHBOARD_EXTRACT, lines)
 
 
 # --------------------------------------------------------------------------
@@ -208,3 +254,11 @@ def dashboard_extract_job(spark: SparkSession, folder: str) -> DataFrame:
     g = ProcGold.from_extracts(spark, folder, dense=False)
     lines = dashboard_lines(g.fact_sales, g.dim_customers, g.dim_products)
     return publish_dashboard_extract(Warehouse(spark, new_work_dir(spark, "dashboard")), lines)
+
+
+def sales_drilldown_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The drill-down table for dashboards, as written."""
+    g = ProcGold.from_extracts(spark, folder, dense=False)
+    lines = dashboard_lines(g.fact_sales, g.dim_customers, g.dim_products)
+    return publish_extract(Warehouse(spark, new_work_dir(spark, "drilldown")), "drilldown", "sales_drilldown",
+                           sales_drilldown(lines))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from strata.plans import analysis as A
 from strata.plans.gold import ProcGold
@@ -92,3 +93,24 @@ def test_forecast_of_a_single_month_repeats_it(spark):
     got = sorted((r[1].month, r[3], r[4]) for r in A.category_forecast(fact, products).collect())
     assert got == [(2, 0, 0.0), (3, 0, 0.0), (4, 8, 0.0), (5, None, 8.0), (6, None, 8.0), (7, None, 8.0)]
     assert A.category_forecast(fact.limit(0), products).count() == 0
+
+
+def test_drilldown_equals_plain_counting(spark, odd_dir):
+    g = ProcGold.from_extracts(spark, odd_dir, dense=False)
+    lines = A.dashboard_lines(g.fact_sales, g.dim_customers, g.dim_products)
+    groups = {}
+    for r in lines.collect():
+        d = r.order_date
+        periods = {"all": None, "year": d and d.replace(month=1, day=1),
+                   "quarter": d and d.replace(month=(d.month - 1) // 3 * 3 + 1, day=1), "month": d and d.replace(day=1)}
+        products = {"all": (None, None), "category": (r.category, None), "subcategory": (r.category, r.subcategory)}
+        for (p, period), (q, product), (c, country) in itertools.product(
+                periods.items(), products.items(), {"all": None, "country": r.country}.items()):
+            groups.setdefault((p, q, c, period, *product, country), []).append(r)
+    total = lambda values: sum(v) if (v := [x for x in values if x is not None]) else None
+    expected = {key: (total(r.sales_amount for r in rows), total(r.quantity for r in rows),
+                      len({r.order_number for r in rows} - {None}), len({r.customer_id for r in rows} - {None}))
+                for key, rows in groups.items()}
+    got = A.sales_drilldown(lines).collect()
+    assert len(got) == len(expected)
+    assert {tuple(r)[:7]: tuple(r)[7:] for r in got} == expected
