@@ -8,7 +8,8 @@ is judged in the context of the whole document, and marks it as main text or not
 
 The network learns from a bounded sample of pages that mark their article in
 the markup.  So that it also knows what the sample lacks, blocks of other common
-page parts are mixed in, and the article's own tag is often hidden from it.
+page parts are mixed in, and the article's own tag is often hidden from it.  Where no page
+of the sample marks its article, all blocks outside known other parts count as main text.
 """
 
 from __future__ import annotations
@@ -189,19 +190,23 @@ def vectors(page: list[Block]) -> np.ndarray:
     return out
 
 
-def training_page(html: str) -> tuple[np.ndarray, np.ndarray] | None:
-    """Inputs and labels from a page that marks its article; None for other pages."""
+def training_page(html: str, marked: bool = True) -> tuple[np.ndarray, np.ndarray] | None:
+    """Inputs and labels from a page that marks its article; None for other pages.
+
+    Unless ``marked``, the article is taken to be all that lies outside other parts of the page.
+    """
     rnd = random.Random(crc32(html.encode("utf-8", "replace")))
     page = blocks(html)
-    main = [b.place.article is not None and not b.place.other for b in page]
+    main = [not b.place.other and (b.place.article is not None or not marked) for b in page]
     if not any(main):
         return None
     start = rnd.randrange(max(1, len(page) - SAMPLE_BLOCKS + 1))
     labelled = list(zip(page, main))[start:start + SAMPLE_BLOCKS]
     words = [w for b, _ in labelled for w in b.text.split()[:50]]
-    inside = next(b.place.article for b, m in zip(page, main) if m)
+    body = Place().down(("html", "body"))
+    inside = next(b.place.article or body for b, m in zip(page, main) if m)
     for part in rnd.sample(OTHER_PARTS, 6):
-        around = inside if rnd.random() < 0.4 else Place().down(("html", "body"))
+        around = inside if rnd.random() < 0.4 else body
         text = " ".join(rnd.choices(words, k=rnd.choice((2, 8, 30, 80))))
         new = [(Block(around.down((*part.split(), *rnd.choice(((), ("p",), ("ul", "li"))))), text, 0), False)] * rnd.choice((1, 1, 3))
         at = rnd.randrange(len(labelled) + 1)
@@ -311,24 +316,31 @@ class BlockLabeller:
 
 
 def fit_labeller(pages: DataFrame, sample: int = SAMPLE) -> BlockLabeller:
-    """A labeller learnt from at most ``sample`` different ``pages (html)``, those with the least hashes."""
+    """A labeller learnt from at most ``sample`` different ``pages (html)``, those with the least hashes.
+
+    If none of them marks its article, it learns from the same pages what lies outside
+    other parts; only pages without any such text leave it untrained.
+    """
     hashed = pages.where(F.col("html").isNotNull()).select(F.xxhash64("html").alias("hash"), "html")
     chosen = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(sample).collect()]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch], marked: bool) -> Iterator[pa.RecordBatch]:
         seen = set()  # copies of a page count once
         for batch in batches:
             found = []
             for key, html in zip(batch["hash"].to_pylist(), batch["html"].to_pylist()):
-                if key not in seen and (example := training_page(html)):
+                if key not in seen and (example := training_page(html, marked)):
                     found.append((key, *(part.tobytes() for part in example)))
                 seen.add(key)
             yield pa.record_batch([pa.array([f[k] for f in found], kind) for k, kind in enumerate(
                 (pa.int64(), pa.binary(), pa.binary()))], ["hash", "x", "y"])
 
-    rows = hashed.where(F.col("hash").isin(chosen)).mapInArrow(run, "hash long, x binary, y binary").dropDuplicates(
-        ["hash"]).collect()
-    examples = sorted((r.x, r.y) for r in rows)
+    def examples_of(marked: bool) -> list[tuple[bytes, bytes]]:
+        rows = hashed.where(F.col("hash").isin(chosen)).mapInArrow(
+            lambda batches: run(batches, marked), "hash long, x binary, y binary").dropDuplicates(["hash"]).collect()
+        return sorted((r.x, r.y) for r in rows)
+
+    examples = examples_of(marked=True) or examples_of(marked=False)
     return BlockLabeller.fit([(np.frombuffer(x, np.float32).reshape(-1, INPUT), np.frombuffer(y, np.float32))
                               for x, y in examples])
 

@@ -89,6 +89,16 @@ def test_copies_of_a_page_are_learnt_from_once(spark, monkeypatch):
     assert [len(examples) for examples in learnt] == [5, 9]
 
 
+def test_pages_that_mark_no_article(spark):
+    # Made-up pages whose text stands in plain elements.
+    story = lambda k: [f"Title {k}", *[f"Sentence {k} {j} goes on about the river and the town." for j in range(3 + k % 4)]]
+    page = lambda k: (k, "u", "<body><nav><a href=x>Home</a></nav><div id=text><h1>{}</h1>{}</div><footer>Imprint</footer>".format(
+        story(k)[0], "".join(f"<p>{s}</p>" for s in story(k)[1:])))
+    pages = spark.createDataFrame([page(k) for k in range(60)], "page_id long, url string, html string")
+    got = main_text.main_text(pages, main_text.fit_labeller(pages)).collect()
+    assert {r.page_id: r.text for r in got} == {k: "\n".join(story(k)) for k in range(60)}
+
+
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert main_text.main_text(none, main_text.fit_labeller(none)).collect() == []
