@@ -16,10 +16,11 @@ from strata.plans import silver as S
 from strata.plans.gold import ProcGold
 from strata.sources.extracts import read_extract
 from strata.sources.warehouse import Warehouse, new_run_id
-from strata.sources.workspace import new_work_dir
+from strata.sources.workspace import new_work_dir, stored
 
 DASHBOARD_EXTRACT = "dashboard_sales"
 DRILLDOWN_KEYS = ["period_level", "product_level", "country_level", "period", "category", "subcategory", "country"]
+BASKET = 200  # products of an order paired by one task
 TREND_MONTHS = 36
 FORECAST_MONTHS = 3
 
@@ -73,27 +74,45 @@ def category_margin(sales: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def products_bought_together(sales: DataFrame) -> DataFrame:
+def _pairs_of_baskets(baskets: DataFrame) -> DataFrame:
+    """Pairs of the products in each basket; equal baskets are counted first and expanded once."""
+    products = F.sort_array(F.collect_list("product")).alias("products")
+    counted = baskets.groupBy("order").agg(products).groupBy("products").agg(F.count(F.lit(1)).alias("orders"))
+    return (
+        counted.select("products", "orders", F.posexplode("products").alias("i", "product_a"))
+        .select("product_a", F.explode(F.expr("slice(products, i + 2, size(products))")).alias("product_b"), "orders"))
+
+
+def _pairs_of_large_baskets(baskets: DataFrame, most: int) -> DataFrame:
+    """Pairs of the products in baskets of ``size`` products, formed block by block and so by many tasks."""
+    block = F.pmod(F.xxhash64("product"), F.ceil(F.col("size") / most)).alias("block")
+    blocks = baskets.groupBy("order", block).agg(F.collect_list("product").alias("products"))
+    a, b = (blocks.select("order", F.col("block").alias(f"block_{s}"), F.col("products").alias(f"products_{s}")) for s in "ab")
+    x, y = F.col("x"), F.col("y")
+    return (
+        a.join(b, "order").where("block_a <= block_b").repartition("order", "block_a", "block_b")
+        .select("block_a", "block_b", "products_b", F.explode("products_a").alias("x"))
+        .select("block_a", "block_b", "x", F.explode("products_b").alias("y"))
+        .where((F.col("block_a") != F.col("block_b")) | (x < y))
+        .select(F.least(x, y).alias("product_a"), F.greatest(x, y).alias("product_b"), F.lit(1).cast("long").alias("orders")))
+
+
+def products_bought_together(sales: DataFrame, most: int = BASKET) -> DataFrame:
     """Pairs of products that share orders, with their lift over chance.
 
-    Orders are reduced to their sets of products and equal sets are counted
-    before pairs are formed, so a common basket is expanded once.
+    An order with more than ``most`` products, such as one number used for many
+    sales, is cut into blocks, so that no task holds it whole.
     """
-    baskets = (
-        sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-        .groupBy("sls_ord_num").agg(F.sort_array(F.collect_set("sls_prd_key")).alias("products"))
-        .groupBy("products").agg(F.count(F.lit(1)).alias("orders"))
-    )
-    single = baskets.select(F.explode("products").alias("product"), "orders").groupBy("product").agg(
-        F.sum("orders").alias("n"))
-    pairs = (
-        baskets.select("products", "orders", F.posexplode("products").alias("i", "product_a"))
-        .select("product_a", "orders", F.explode(F.expr("slice(products, i + 2, size(products))")).alias("product_b"))
-        .groupBy("product_a", "product_b").agg(F.sum("orders").alias("orders_together"))
-    )
-    a = single.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a"))
-    b = single.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b"))
-    orders = baskets.agg(F.sum("orders")).scalar()
+    items = stored(sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()).select(
+        F.col("sls_ord_num").alias("order"), F.col("sls_prd_key").alias("product")).distinct(), "order-products")
+    sizes = items.groupBy("order").agg(F.count(F.lit(1)).alias("size"))
+    large = stored(sizes.where(F.col("size") > most), "large-orders")
+    pairs = _pairs_of_baskets(items.join(large, "order", "left_anti")).unionByName(
+        _pairs_of_large_baskets(items.join(large, "order"), most)
+    ).groupBy("product_a", "product_b").agg(F.sum("orders").alias("orders_together"))
+    single = items.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    a, b = (single.select(F.col("product").alias(f"product_{s}"), F.col("n").alias(f"orders_{s}")) for s in "ab")
+    orders = sizes.agg(F.count(F.lit(1))).scalar()
     lift = F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.join(a, "product_a").join(b, "product_b").select(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

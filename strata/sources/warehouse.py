@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -62,6 +63,7 @@ PUBLICATION_SCHEMA = StructType([
 ])
 
 CELLS_PER_KEY = 5  # at least, in tables clustered by several lookup keys
+FILE_BYTES = 512 << 20  # of a file in such a table, about
 KEY_SAMPLE_ROWS = 10_000
 
 
@@ -105,6 +107,11 @@ def grid_place(df: DataFrame, keys: list[str], files: int) -> Column:
     return place
 
 
+def planned_bytes(df: DataFrame) -> int:
+    """The planner's estimate of ``df``'s size; good for a projection of stored rows, too high after joins."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 class Warehouse:
     """Tables and views of the three layers under ``root``."""
 
@@ -132,15 +139,21 @@ class Warehouse:
         The row count is observed during the write, so the data is read once.
         ``cluster_by`` lays the files out by lookup keys, on a grid when
         there are several, so Parquet min/max statistics let a lookup by any
-        of them skip most files.  A random tie breaker splits hot keys.
+        of them skip most files.  A random tie breaker splits hot keys.  A grid has
+        as many files as the rows need, which should be stored ones, so that
+        their size is known; with one key, small ranges are merged while writing.
         """
         out = df
         if cluster_by:
-            n = max(CELLS_PER_KEY ** len(cluster_by), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-            place = F.col(cluster_by[0]) if len(cluster_by) == 1 else grid_place(df, cluster_by, n)
+            files = []
+            if len(cluster_by) == 1:
+                place = F.col(cluster_by[0])
+            else:
+                files = [max(CELLS_PER_KEY ** len(cluster_by), math.ceil(planned_bytes(df) / FILE_BYTES))]
+                place = grid_place(df, cluster_by, *files)
             order = [F.col("_place").asc_nulls_last(), F.col("_tie").asc()]
             out = (out.withColumn("_place", place).withColumn("_tie", F.rand(31))
-                   .repartitionByRange(n, *order).sortWithinPartitions("_place", *cluster_by).drop("_place", "_tie"))
+                   .repartitionByRange(*files, *order).sortWithinPartitions("_place", *cluster_by).drop("_place", "_tie"))
         # Observed above the range exchange: its sampling pass must not count rows.
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         out = out.observe(obs, F.count(F.lit(1)).alias("rows"))

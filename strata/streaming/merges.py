@@ -8,6 +8,7 @@ checkpointed first, which cuts its lineage to the files being replaced.
 The number of buckets is part of the folder's name.  When buckets have grown
 past ``BUCKET_BYTES``, the table is rewritten with four times as many in a new
 folder, which readers take once it is complete; the smaller one stays as it was.
+From ``MOST_BUCKETS`` on, buckets grow instead, each held in several files.
 
 Merges are idempotent: a batch delivered again leaves the table as it was, and
 re-running a merge after a failure completes it.
@@ -32,6 +33,7 @@ from strata.sources.workspace import checkpoint_root, folder_bytes, path_exists
 
 BUCKET = "_bucket"
 FIRST_BUCKETS = 16
+MOST_BUCKETS = 4096
 BUCKET_BYTES = 16 << 20
 
 CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname",
@@ -78,7 +80,7 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str,
     else:
         stored = spark.createDataFrame([], batch.schema)
     _write_buckets(merge(stored, batch).checkpoint(eager=True), folder, "dynamic" if complete else "static")
-    if folder_bytes(spark, folder) > buckets * bucket_bytes:
+    if buckets < MOST_BUCKETS and folder_bytes(spark, folder) > buckets * bucket_bytes:
         rows = spark.read.parquet(folder).withColumn(BUCKET, _bucket_of(key, buckets * 4))
         _write_buckets(rows, f"{table}/buckets-{buckets * 4}", "static")
 

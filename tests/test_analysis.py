@@ -50,6 +50,16 @@ def test_pairs_count_each_order_once(spark):
         ("a", "b", 2, 2, 3, 4 * 2 / 6), ("b", "c", 1, 3, 2, 4 * 1 / 6)]
 
 
+def test_pairs_of_large_orders_are_formed_in_blocks(spark):
+    # Made-up orders: one number that holds 40 products, and a few ordinary ones.
+    lines = [("0", f"p{i}") for i in range(40)] * 2 + [("1", "p3"), ("1", "p4"), ("2", "p4"), ("2", "zz"), ("2", "p3")]
+    sales = spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string")
+    got = rows(A.products_bought_together(sales, most=7))
+    assert len(got) == 40 * 39 // 2 + 2
+    assert got == rows(A.products_bought_together(sales))
+    assert ("p3", "p4", 3, 3, 3, 1.0) in got
+
+
 def test_late_lines_compare_with_earlier_loads_only(spark):
     loads = spark.createDataFrame([
         ("1", "p", 20240110, day("2024-01-11")), ("2", "p", 20240105, day("2024-01-11")),
