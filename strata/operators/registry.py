@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -21,7 +21,8 @@ from strata.sources.increments import IncrementalTable
 KEY, FIRST = "surrogate_key", "first_delivery"
 
 
-def _same(left: str, right: str, columns: list[str]):
+def same_values(left: str, right: str, columns: list[str]) -> Column:
+    """Whether the rows aliased ``left`` and ``right`` agree in ``columns``; NULL equals NULL."""
     return reduce(and_, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
 
 
@@ -47,7 +48,7 @@ class KeyRegistry:
             known = self.read()
             last = known.agg(F.coalesce(F.max(KEY), F.lit(0))).head()[0]
             new = rows.select(*self.columns).distinct().alias("n").join(
-                known.alias("k"), _same("n", "k", self.columns), "left_anti")
+                known.alias("k"), same_values("n", "k", self.columns), "left_anti")
             numbered = with_dense_key(new, KEY, self.columns).withColumn(KEY, F.col(KEY) + last)
             count = numbered.count()
             # The name says where the numbers start: of two loads at once one wins, and the other starts anew.
@@ -57,10 +58,13 @@ class KeyRegistry:
     def attach(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with their surrogate key as first column, ``name``; all must be registered."""
         keys = self.read().alias("k")
-        return rows.alias("r").join(keys, _same("r", "k", self.columns)).select(F.col(f"k.{KEY}").alias(name), "r.*")
+        return rows.alias("r").join(keys, same_values("r", "k", self.columns)).select(F.col(f"k.{KEY}").alias(name), "r.*")
 
 
-def with_copy_number(rows: DataFrame, columns: list[str], name: str = "copy") -> DataFrame:
-    """Number the rows that share a business key, so that each of them can have a surrogate key of its own."""
-    rest = [c for c in rows.columns if c not in columns]
+def with_copy_number(rows: DataFrame, columns: list[str], name: str = "copy", ignored: tuple[str, ...] = ()) -> DataFrame:
+    """Number the rows that share a business key, so that each of them can have a surrogate key of its own.
+
+    They are numbered in the order of their other values, but for ``ignored`` columns.
+    """
+    rest = [c for c in rows.columns if c not in (*columns, *ignored)]
     return rows.withColumn(name, F.row_number().over(Window.partitionBy(*columns).orderBy(*rest)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.checks import column_profile
 from strata.plans.loads import read_object
-from strata.sources.warehouse import LAYERS, Warehouse, new_run_id
+from strata.sources.warehouse import LAYERS, StoredFiles, Warehouse, new_run_id
 
 
 def publish_catalog(wh: Warehouse) -> list[tuple[str, str]]:
@@ -27,14 +27,14 @@ def publish_catalog(wh: Warehouse) -> list[tuple[str, str]]:
     names = []
     for layer in LAYERS:
         wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{wh.root}/_catalog/{layer}'")
-        paths = wh.stored_paths(layer)
+        files = wh.stored_files(layer)
         for o in wh.objects(layer):
             name = o["name"]
-            if name not in paths:
+            if name not in files:
                 run_id = new_run_id()
                 wh.write_table(layer, run_id, name, read_object(wh, layer, name))
-                paths[name] = wh.run_path(layer, run_id, name)
-            wh.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{paths[name]}`")
+                files[name] = StoredFiles([wh.run_path(layer, run_id, name)], [])
+            wh.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {files[name].sql()}")
             names.append((layer, name))
     return names
 

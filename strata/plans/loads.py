@@ -57,11 +57,11 @@ GOLD_OBJECTS = {
 }
 
 
-def _now() -> dt.datetime:
+def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _audit_row(run_id, layer, table, status, rows, started, ended, exc=None) -> dict:
+def audit_row(run_id, layer, table, status, rows, started, ended, exc=None) -> dict:
     return {
         "run_id": run_id, "layer": layer, "table_name": table, "status": status,
         "row_count": rows, "started_at": started, "ended_at": ended,
@@ -79,6 +79,7 @@ def _write_layer(wh: Warehouse, layer: str, tables: dict[str, Callable[[], DataF
                  stored_views: bool = False,
                  checks: dict[str, Callable[[DataFrame], None]] | None = None,
                  kept: list[dict] | None = None,
+                 keys: str | None = None,
                  parallel: int = 8) -> list[tuple[str, int]]:
     """Write ``tables`` to a staged run, audit each, then publish them with ``views``.
 
@@ -86,14 +87,15 @@ def _write_layer(wh: Warehouse, layer: str, tables: dict[str, Callable[[], DataF
     written as concurrent Spark jobs; small tables then share the cluster
     instead of leaving it idle.  Publication waits for all of them.  ``checks``
     get a table as written and raise an error to stop the load.  ``kept`` are
-    objects of earlier runs that stay published beside the new ones.
+    objects of earlier runs that stay published beside the new ones.  ``keys``
+    is noted as the place of their lasting surrogate keys.
     """
     run_id = new_run_id()
     audit_id = attempt_id or run_id
     clustering, checks = clustering or {}, checks or {}
 
     def run(name: str, keep: bool, build: Callable[[], DataFrame]) -> tuple[dict, int | None, Exception | None]:
-        started = _now()
+        started = now()
         try:
             if keep:
                 n = wh.write_table(layer, run_id, name, build(), clustering.get(name))
@@ -102,8 +104,8 @@ def _write_layer(wh: Warehouse, layer: str, tables: dict[str, Callable[[], DataF
             else:
                 n = build().count()
         except Exception as exc:
-            return _audit_row(audit_id, layer, name, "failed", None, started, _now(), exc), None, exc
-        return _audit_row(audit_id, layer, name, "ok", n, started, _now()), n, None
+            return audit_row(audit_id, layer, name, "failed", None, started, now(), exc), None, exc
+        return audit_row(audit_id, layer, name, "ok", n, started, now()), n, None
 
     work = [(n, "TABLE", True, b) for n, b in tables.items()]
     work += [(n, "VIEW", stored_views, b) for n, b in (views or {}).items()]
@@ -114,7 +116,8 @@ def _write_layer(wh: Warehouse, layer: str, tables: dict[str, Callable[[], DataF
         if exc is not None:
             exc.add_note(f"while loading {layer}.{name}")
             raise exc
-    objects = [{"name": w[0], "kind": w[1], "stored": w[2], "row_count": r[1]} for w, r in zip(work, results)]
+    objects = [{"name": w[0], "kind": w[1], "stored": w[2], "row_count": r[1]} | ({"keys": keys} if keys else {})
+               for w, r in zip(work, results)]
     wh.publish(layer, run_id, objects + (kept or []), profile, refresh_id, source_run)
     return [(w[0], r[1]) for w, r in zip(work, results)]
 
@@ -180,6 +183,12 @@ def gold_frames(profile: str, g) -> dict[str, DataFrame]:
             "sales_by_country": R.sales_by_country(g.fact_sales, g.dim_customers)}
 
 
+def keys_path(wh: Warehouse) -> str | None:
+    """Where the surrogate keys of the current proc gold are stored, if they are lasting ones."""
+    cur = wh.current("gold", "proc")
+    return next((o["keys"] for o in cur["objects"] if "keys" in o), None) if cur else None
+
+
 def load_gold(spark: SparkSession, wh: Warehouse, profile: str,
               refresh_id: str | None = None, attempt_id: str | None = None,
               lasting_keys: bool = False) -> list[tuple[str, int]]:
@@ -195,8 +204,9 @@ def load_gold(spark: SparkSession, wh: Warehouse, profile: str,
     if lasting_keys and profile != "proc":
         raise ValueError("only the proc profile has lasting keys")
     source_run, silver = wh.read_layer("silver", profile)
-    if lasting_keys:
-        model = ProcGold(silver, keys=LastingKeys(f"{wh.root}/_keys", len(wh.publications("gold")) + 1))
+    keys = (keys_path(wh) or f"{wh.root}/_keys") if lasting_keys else None
+    if keys:
+        model = ProcGold(silver, keys=LastingKeys(keys, len(wh.publications("gold")) + 1))
     else:
         model = gold_model(profile, silver)
     if profile == "kpi":
@@ -208,7 +218,7 @@ def load_gold(spark: SparkSession, wh: Warehouse, profile: str,
     clustering = {n: keys for n, kind, keys in spec if kind == "TABLE"}
     checks = {"dim_date": lambda dates: require_primary_key(dates, ["date_key"], "gold.dim_date")}
     return _write_layer(wh, "gold", tables, profile, refresh_id, attempt_id, source_run, clustering, views,
-                        stored_views=profile == "proc", checks=checks)
+                        stored_views=profile == "proc", checks=checks, keys=keys)
 
 
 def read_object(wh: Warehouse, layer: str, name: str) -> DataFrame:

@@ -35,7 +35,12 @@ def customers_proc(cust: DataFrame) -> DataFrame:
     latest = latest_per_key(
         drop_null_keys(cust, ["cst_id"]), ["cst_id"], "cst_create_date",
         tie_break=CUSTOMER_COLUMNS[1:-1])
-    return latest.select(
+    return cleansed_customers(latest)
+
+
+def cleansed_customers(cust: DataFrame) -> DataFrame:
+    """Every row, names trimmed, marital status and gender decoded."""
+    return cust.select(
         "cst_id", "cst_key",
         C.trimmed("cst_firstname").alias("cst_firstname"),
         C.trimmed("cst_lastname").alias("cst_lastname"),

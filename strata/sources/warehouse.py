@@ -4,6 +4,7 @@ Layout under ``root``::
 
     {layer}/runs/{run_id}/{table}/   Parquet files of one load of a layer
     {layer}/_published/              publication log: one JSON line per publish
+    _published/                      the same for updates of all layers at once
     _audit/                          audit rows, appended per table written
 
 A layer load writes all of its tables into a fresh run folder and only then
@@ -13,6 +14,9 @@ never a mix, and a failed load leaves the previous layer untouched.  Both
 logs are written with Spark and only ever appended, so they work on any
 shared file system and survive the loss of any executor.
 
+A table that an update changed is read from the files of several runs, less the
+files whose rows were written anew.
+
 A publication names the run of the layer below that it was built from, so
 profiles can share a root.  Views are recorded by name and kind; how their rows
 are found is told in :mod:`strata.plans.loads`.
@@ -24,6 +28,7 @@ import datetime as dt
 import json
 import math
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +117,24 @@ def planned_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+@dataclass
+class StoredFiles:
+    """The files in ``folders`` but those named in ``replaced``."""
+
+    folders: list[str]
+    replaced: list[str]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = spark.read.parquet(*self.folders)
+        return rows.where(~F.col("_metadata.file_name").isin(self.replaced)) if self.replaced else rows
+
+    def sql(self) -> str:
+        """A query that reads them, for views."""
+        names = ", ".join(f"'{f}'" for f in self.replaced)
+        kept = f" WHERE _metadata.file_name NOT IN ({names})" if names else ""
+        return " UNION ALL ".join(f"SELECT * FROM parquet.`{f}`{kept}" for f in self.folders)
+
+
 class Warehouse:
     """Tables and views of the three layers under ``root``."""
 
@@ -181,19 +204,28 @@ class Warehouse:
         ``stored`` (whether its rows are held), ``row_count`` and, for a table
         kept from an earlier run, that ``run_id``.
         """
-        record = (layer, run_id, refresh_id, profile,
-                  dt.datetime.now(dt.timezone.utc).isoformat(), json.dumps(objects), source_run)
-        self.spark.createDataFrame([record], PUBLICATION_SCHEMA).coalesce(1).write.mode(
-            "append").json(self._published_path(layer))
+        self._log(self._published_path(layer), [(layer, run_id, refresh_id, profile, objects, source_run)])
+
+    def publish_all(self, run_id: str, objects: dict[str, list[dict]], profile: str) -> None:
+        """Make ``objects`` the current content of their layers, of all of them in one append."""
+        below = dict(zip(LAYERS[1:], LAYERS))
+        self._log(f"{self.root}/_published", [
+            (layer, run_id, None, profile, found, run_id if layer in below else None) for layer, found in objects.items()])
+
+    def _log(self, path: str, publications: list[tuple]) -> None:
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        records = [(*p[:4], now, json.dumps(p[4]), p[5]) for p in publications]
+        self.spark.createDataFrame(records, PUBLICATION_SCHEMA).coalesce(1).write.mode("append").json(path)
 
     # ---- reading --------------------------------------------------------------
 
     def publications(self, layer: str) -> list[dict]:
         """All publications of ``layer``, oldest first (one small row each)."""
-        if not path_exists(self.spark, self._published_path(layer)):
+        logs = [p for p in (self._published_path(layer), f"{self.root}/_published") if path_exists(self.spark, p)]
+        if not logs:
             return []
-        rows = self.spark.read.schema(PUBLICATION_SCHEMA).json(self._published_path(layer)).collect()
-        out = [r.asDict() for r in rows]
+        rows = self.spark.read.schema(PUBLICATION_SCHEMA).json(logs).collect()
+        out = [r.asDict() for r in rows if r["layer"] == layer]
         for r in out:
             r["objects"] = json.loads(r["objects"])
         return sorted(out, key=lambda r: (r["published_at"], r["run_id"]))
@@ -207,26 +239,28 @@ class Warehouse:
         cur = self.current(layer)
         return [] if cur is None else cur["objects"]
 
-    def stored_paths(self, layer: str, profile: str | None = None) -> dict[str, str]:
-        """Folder of each stored object of the latest publication of ``layer``."""
+    def stored_files(self, layer: str, profile: str | None = None) -> dict[str, StoredFiles]:
+        """The files of each stored object of the latest publication of ``layer``."""
         cur = self.current(layer, profile)
         if cur is None:
             raise LookupError(f"nothing published in {layer}")
-        return {o["name"]: self.run_path(layer, o.get("run_id", cur["run_id"]), o["name"])
-                for o in cur["objects"] if o["stored"]}
+        return {o["name"]: self.files_of(layer, cur, o) for o in cur["objects"] if o["stored"]}
+
+    def files_of(self, layer: str, publication: dict, o: dict) -> StoredFiles:
+        parts = o.get("parts") or [o.get("run_id", publication["run_id"])]
+        return StoredFiles([self.run_path(layer, run, o["name"]) for run in parts], o.get("replaced", []))
 
     def read_table(self, layer: str, table: str) -> DataFrame:
         """A stored table of the current publication of ``layer``."""
-        paths = self.stored_paths(layer)
-        if table not in paths:
+        files = self.stored_files(layer)
+        if table not in files:
             raise LookupError(f"{layer}.{table} is not stored")
-        return self.spark.read.parquet(paths[table])
+        return files[table].read(self.spark)
 
     def read_layer(self, layer: str, profile: str | None = None) -> tuple[str, dict[str, DataFrame]]:
         """Run id and stored tables of the latest publication of ``layer`` (by ``profile``, if given)."""
         cur = self.current(layer, profile)
         if cur is None:
             raise LookupError(f"nothing published in {layer}")
-        paths = self.stored_paths(layer, profile)
-        return cur["run_id"], {o["name"]: self.spark.read.parquet(paths[o["name"]])
+        return cur["run_id"], {o["name"]: self.files_of(layer, cur, o).read(self.spark)
                                for o in cur["objects"] if o["kind"] == "TABLE"}
