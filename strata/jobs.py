@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analysis, audits, gold, loads, reports, silver
+from strata.plans import analysis, audits, gold, loads, order_traces, reports, silver
 
 
 def _takes_folder(fn) -> bool:
@@ -19,7 +19,7 @@ def _takes_folder(fn) -> bool:
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Job name -> function of ``(spark, folder)``."""
     jobs: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (silver, audits, loads, gold, reports, analysis):
+    for module in (silver, audits, loads, gold, reports, analysis, order_traces):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -31,12 +31,16 @@ def one_error_apart(a: Column, b: Column) -> Column:
     return (a != b) & ((F.levenshtein(a, b, 1) >= 0) | swap)
 
 
-def one_error_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+def one_error_pairs(left: DataFrame, right: DataFrame, within: list[str] | None = None) -> DataFrame:
     """``(left_key, right_key)``, each once, for keys of ``left (key)`` and ``right (key)`` one typing error apart.
 
-    Characters compare exactly; NULL keys match nothing.
+    Characters compare exactly; NULL keys match nothing.  With ``within``, both
+    sides have these columns too, only rows that agree in them are compared, and
+    the result holds them.
     """
+    within = within or []
     variants = lambda df, name: df.where("key IS NOT NULL").distinct().select(
-        F.col("key").alias(name), F.explode(_variants(F.col("key"))).alias("variant"))
-    pairs = variants(left, "left_key").join(variants(right, "right_key"), "variant").select("left_key", "right_key").distinct()
+        *within, F.col("key").alias(name), F.explode(_variants(F.col("key"))).alias("variant"))
+    pairs = variants(left, "left_key").join(variants(right, "right_key"), [*within, "variant"]).select(
+        *within, "left_key", "right_key").distinct()
     return pairs.where(one_error_apart(F.col("left_key"), F.col("right_key")))

@@ -44,6 +44,10 @@ COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField(
 LAYER_COUNT_SCHEMA = StructType([StructField("layer", StringType()), StructField("table_name", StringType()),
                                  StructField("row_count", LongType())])
 
+# Bronze columns that spot lookups search for a value.
+LOOKUP_COLUMNS = {"crm_cust_info": ["cst_firstname"], "crm_prd_info": ["prd_key", "prd_nm"],
+                  "crm_sales_details": ["sls_ord_num"]}
+
 # Gold objects per profile: (name, kind, clustering keys of stored tables).
 GOLD_OBJECTS = {
     "proc": [("dim_customers", "VIEW", None), ("dim_products", "VIEW", None), ("fact_sales", "VIEW", None)],
@@ -98,7 +102,7 @@ def _write_layer(wh: Warehouse, layer: str, tables: dict[str, Callable[[], DataF
         started = now()
         try:
             if keep:
-                n = wh.write_table(layer, run_id, name, build(), clustering.get(name))
+                n = wh.write_table(layer, run_id, name, build(), clustering.get(name), LOOKUP_COLUMNS.get(name) if layer == "bronze" else None)
                 if name in checks:
                     checks[name](wh.spark.read.parquet(wh.run_path(layer, run_id, name)))
             else:

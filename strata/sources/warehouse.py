@@ -70,6 +70,7 @@ PUBLICATION_SCHEMA = StructType([
 CELLS_PER_KEY = 5  # at least, in tables clustered by several lookup keys
 FILE_BYTES = 512 << 20  # of a file in such a table, about
 KEY_SAMPLE_ROWS = 10_000
+PAGE_ROWS = 2_000  # the least a lookup reads of a table with Bloom filters
 
 
 def new_run_id() -> str:
@@ -156,7 +157,7 @@ class Warehouse:
     # ---- writing --------------------------------------------------------------
 
     def write_table(self, layer: str, run_id: str, table: str, df: DataFrame,
-                    cluster_by: list[str] | None = None) -> int:
+                    cluster_by: list[str] | None = None, find_by: list[str] | None = None) -> int:
         """Write ``df`` as ``table`` of a staged run; returns the rows written.
 
         The row count is observed during the write, so the data is read once.
@@ -165,6 +166,10 @@ class Warehouse:
         of them skip most files.  A random tie breaker splits hot keys.  A grid has
         as many files as the rows need, which should be stored ones, so that
         their size is known; with one key, small ranges are merged while writing.
+
+        ``find_by`` columns get Bloom filters, so a lookup skips the files that lack
+        its value, wherever rows lie.  Each task sorts its own rows by the first of
+        them, so of the other files a lookup by it reads single pages.
         """
         out = df
         if cluster_by:
@@ -180,7 +185,11 @@ class Warehouse:
         # Observed above the range exchange: its sampling pass must not count rows.
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-        out.write.mode("errorifexists").parquet(self.run_path(layer, run_id, table))
+        if find_by:
+            out = out.sortWithinPartitions(*find_by)
+        filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in find_by or []}
+        pages = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.bloom.filter.adaptive.enabled": "true"} if find_by else {}
+        out.write.mode("errorifexists").options(**filters, **pages).parquet(self.run_path(layer, run_id, table))
         return int(obs.get["rows"])
 
     def audit(self, rows: list[dict]) -> None:

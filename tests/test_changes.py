@@ -126,3 +126,22 @@ def test_only_unmatched_numbers_look_for_customers(spark):
     assert got == {"CX1O": (1, "CX11"), "CX2O": (1, "CX20"), "XC99": (1, "CX99"), "C99": (1, "CX99"), "Z": (0, None)}
     repaired = {r.gen: r.cid for r in customer_matching.with_repaired_numbers(demographics, customers).collect()}
     assert repaired == {"a": "CX10", "b": "CX11", "c": "CX20", "d": "XC99", "e": "C99", "f": "Z", "g": None}
+
+
+def test_persons_with_several_ids_are_found(spark):
+    rnd, day = random.Random(10), lambda n: n and dt.date(1980, 1, n)
+    rows = [(rnd.randrange(90), day(rnd.choice([None, 1, 2])), rnd.choice(["a", "A b", "\tb", None, ""]),
+             "".join(rnd.choices("abcdefgh", k=rnd.randrange(5)))) for _ in range(80)]
+    schema = "customer_id long, birth_date date, first_name string, last_name string"
+    records = [(i, d, "".join(((first or "") + last).lower().split())) for i, d, first, last in rows]
+    records = [r for r in records if r[1] and r[2]]
+    person = {i: {i} for i, *_ in records}
+    for i, d, name in records:
+        for j, other_day, other in records:
+            if d == other_day and (name == other or one_error(name, other)) and person[i] is not person[j]:
+                person[i] |= person[j]
+                for k in person[j]:
+                    person[k] = person[i]
+    expected = {(i, max(p), len(p)) for i, p in person.items() if len(p) > 1}
+    got = customer_matching.customer_duplicates(spark.createDataFrame(rows + rows[:9], schema).repartition(3))
+    assert len(expected) > 5 and counted(got) == Counter(expected)
