@@ -3,7 +3,8 @@
 A stored table is a Parquet folder partitioned by a hash bucket of its key.  A
 merge reads only the buckets the batch touches, computes their new content and
 replaces just those (dynamic partition overwrite).  The new content is
-checkpointed first, which cuts its lineage to the files being replaced.
+stored in a work folder first, which cuts its lineage to the files being
+replaced; the folder is removed when they are.
 
 The number of buckets is part of the folder's name.  When buckets have grown
 past ``BUCKET_BYTES``, the table is rewritten with four times as many in a new
@@ -29,7 +30,7 @@ from strata.functions import cleanse as C
 from strata.operators.dedup import latest_per_key
 from strata.operators.versions import with_rebuilt_end
 from strata.plans import silver as S
-from strata.sources.workspace import checkpoint_root, folder_bytes, path_exists
+from strata.sources.workspace import folder_bytes, new_work_dir, path_exists, remove_folder
 
 BUCKET = "_bucket"
 FIRST_BUCKETS = 16
@@ -70,7 +71,6 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str,
     ``merge`` receives the stored rows and the batch rows of the touched
     buckets (both with the bucket column) and returns their new rows.
     """
-    checkpoint_root(spark)
     folder, buckets = _current_folder(spark, table) or (f"{table}/buckets-{FIRST_BUCKETS}", FIRST_BUCKETS)
     batch = batch.withColumn(BUCKET, _bucket_of(key, buckets))
     complete = path_exists(spark, f"{folder}/_SUCCESS")
@@ -79,7 +79,10 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str,
         stored = spark.read.schema(batch.schema).parquet(folder).where(F.col(BUCKET).isin(touched))
     else:
         stored = spark.createDataFrame([], batch.schema)
-    _write_buckets(merge(stored, batch).checkpoint(eager=True), folder, "dynamic" if complete else "static")
+    merged, staged = merge(stored, batch), new_work_dir(spark, "merge")
+    merged.write.parquet(staged)
+    _write_buckets(spark.read.schema(merged.schema).parquet(staged), folder, "dynamic" if complete else "static")
+    remove_folder(spark, staged)
     if buckets < MOST_BUCKETS and folder_bytes(spark, folder) > buckets * bucket_bytes:
         rows = spark.read.parquet(folder).withColumn(BUCKET, _bucket_of(key, buckets * 4))
         _write_buckets(rows, f"{table}/buckets-{buckets * 4}", "static")
