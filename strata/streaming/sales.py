@@ -8,11 +8,11 @@ lost and none is processed twice.
 * :func:`stream_sales_to_silver` applies the proc cleansing, which depends
   only on the line itself, and appends kept lines to a Parquet table through
   the file sink, whose commit log makes the appends exactly-once.
-* :func:`stream_monthly_sales` keeps running totals per order month in the
-  streaming state store.  There is no watermark, so a late line, however
-  old, is added to its own month; the state holds one row per month.  Each
-  micro-batch writes the complete (small) totals to a folder named after its
-  batch id, so a replayed batch rewrites the same folder.
+* :func:`stream_monthly_sales` keeps running totals per order month.  A late
+  line, however old, is added to its own month.  Each micro-batch adds its own
+  sums to the complete (small) totals that the one before it wrote, and writes
+  them to a folder named after its batch id, so a replayed batch rewrites the
+  same folder.
 """
 
 from __future__ import annotations
@@ -24,6 +24,13 @@ from strata.plans import silver as S
 from strata.sources.schemas import TYPED
 from strata.sources.workspace import path_exists
 
+MONTHLY_TOTALS = "month date, total_sales bigint, total_quantity bigint, lines bigint"
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    """Where the micro-batch of that id writes under ``root``."""
+    return f"{root}/batch={batch_id:012d}"
+
 
 def sales_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Sales files in ``landing`` (Parquet, typed columns) as a stream, oldest file first."""
@@ -73,26 +80,25 @@ def monthly_totals(cleansed: DataFrame) -> DataFrame:
 def stream_monthly_sales(spark: SparkSession, landing: str, totals: str, checkpoint: str,
                          files_per_batch: int | None = None, every: str | None = None):
     """Fold arriving files into the monthly totals (catch up and stop, or run ``every``)."""
-    agg = monthly_totals(S.sales_proc(sales_stream(spark, landing, files_per_batch)))
+    cleansed = S.sales_proc(sales_stream(spark, landing, files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{totals}/batch={batch_id:012d}")
+        sums = monthly_totals(batch)
+        if batch_id:
+            earlier = batch.sparkSession.read.schema(MONTHLY_TOTALS).parquet(batch_folder(totals, batch_id - 1))
+            sums = earlier.unionByName(sums).groupBy("month").agg(
+                *[F.sum(c).alias(c) for c in ("total_sales", "total_quantity", "lines")])
+        sums.coalesce(1).write.mode("overwrite").parquet(batch_folder(totals, batch_id))
 
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    return start_stream(writer, every)
+    return start_stream(cleansed.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), every)
 
 
 def read_monthly_totals(spark: SparkSession, totals: str) -> DataFrame:
     """The totals written by the latest committed micro-batch."""
-    schema = "month date, total_sales bigint, total_quantity bigint, lines bigint"
     if not path_exists(spark, totals):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], MONTHLY_TOTALS)
     latest = (
         spark.read.parquet(totals).select(F.max("batch").alias("b")).first()["b"]
     )
-    return spark.read.parquet(f"{totals}/batch={latest:012d}").select(
+    return spark.read.parquet(batch_folder(totals, latest)).select(
         "month", "total_sales", "total_quantity", "lines")
