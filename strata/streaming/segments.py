@@ -1,54 +1,38 @@
 """Value segments of customers, kept current as sales arrive.
 
-The stream's state holds one total per customer.  Each task first adds up its own
-lines per customer, so a customer with a large share of all sales sends few rows to
-the task that keeps the state.  Every micro-batch writes the customers it
-touched, with their new total and whether their segment changed, to a folder
-named after the batch; a batch that is repeated after a stop replaces its folder.
+Every micro-batch adds its own sums per customer to the totals that the one before
+it left.  Each task first adds up its own lines, so a customer with a large share of
+all sales sends few rows.  The customers a micro-batch touched are written, with
+their new total and whether their segment changed, to a folder named after the
+batch; a batch that is repeated after a stop replaces its folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from strata.functions import cleanse as C
 from strata.plans import silver as S
 from strata.plans.reports import MONETARY_BANDS, MONETARY_DEFAULT
-from strata.sources.workspace import path_exists
-from strata.streaming.sales import sales_stream, start_stream
+from strata.sources.workspace import path_exists, remove_folder
+from strata.streaming.sales import batch_folder, sales_stream, start_stream
 
 UPDATE = "customer_id long, total_sales long, monetary_segment string, changed boolean"
 
 
-def segment_of(total: int | None) -> str:
-    """The segment of one customer's total sales; without any amount it is the lowest."""
-    return next((label for least, label in MONETARY_BANDS if total is not None and total >= least), MONETARY_DEFAULT)
-
-
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # ``amounts`` counts the lines that have one: a total without any is NULL.
-    for batch in batches:
-        sums = pa.Table.from_batches([batch]).group_by("customer_id").aggregate([("sales", "sum"), ("amounts", "sum")])
-        yield from sums.select(["customer_id", "sales_sum", "amounts_sum"]).rename_columns(
-            ["customer_id", "sales", "amounts"]).to_batches()
-
-
-def _updated(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = state.exists
-    sales, amounts = state.get if known else (0, 0)
-    before = segment_of(sales if amounts else None)
-    for part in parts:
-        sales, amounts = sales + int(part["sales"].sum()), amounts + int(part["amounts"].sum())
-    state.update((sales, amounts))
-    total = sales if amounts else None
-    yield pd.DataFrame({
-        "customer_id": [key[0]], "total_sales": pd.array([total], "Int64"), "monetary_segment": [segment_of(total)],
-        "changed": [not known or segment_of(total) != before]})
+def _with_sums(known: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """Every customer's total after ``lines``, and its segment; ``touched`` ones have a line among them."""
+    sums = lines.groupBy("customer_id").agg(F.sum("sales").alias("total_sales")).withColumn("new", F.lit(True))
+    if known is not None:
+        sums = known.select("customer_id", "total_sales", F.lit(False).alias("new")).unionByName(sums)
+    totals = sums.groupBy("customer_id").agg(
+        F.sum("total_sales").alias("total_sales"), F.sum(F.when(~F.col("new"), F.col("total_sales"))).alias("before"),
+        F.max("new").alias("touched"), F.min("new").alias("first"))
+    segment = lambda total: C.segment(total, MONETARY_BANDS, MONETARY_DEFAULT)
+    return totals.select(
+        "customer_id", "total_sales", segment("total_sales").alias("monetary_segment"),
+        (F.col("first") | (segment("total_sales") != segment("before"))).alias("changed"), "touched")
 
 
 def stream_customer_segments(spark: SparkSession, landing: str, updates: str, checkpoint: str,
@@ -58,17 +42,22 @@ def stream_customer_segments(spark: SparkSession, landing: str, updates: str, ch
     Lines are cleansed first; those without a customer id are left out.
     """
     lines = S.sales_proc(sales_stream(spark, landing, files_per_batch)).where("sls_cust_id IS NOT NULL").select(
-        F.col("sls_cust_id").cast("long").alias("customer_id"),
-        F.coalesce("sls_sales", F.lit(0)).cast("long").alias("sales"),
-        F.col("sls_sales").isNotNull().cast("long").alias("amounts"))
-    totals = lines.mapInArrow(_summed, lines.schema).groupBy("customer_id").applyInPandasWithState(
-        _updated, UPDATE, "sales long, amounts long", "update", GroupStateTimeout.NoTimeout)
+        F.col("sls_cust_id").cast("long").alias("customer_id"), F.col("sls_sales").cast("long").alias("sales"))
+    totals, written = f"{updates}/_totals", set()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch={batch_id:012d}")
-
-    return start_stream(totals.writeStream.outputMode("update").foreachBatch(publish)
-                        .option("checkpointLocation", checkpoint), every)
+        read = batch.sparkSession.read.schema(f"{UPDATE}, touched boolean")
+        known = read.parquet(batch_folder(totals, batch_id - 1)) if batch_id else None
+        _with_sums(known, batch).write.mode("overwrite").parquet(batch_folder(totals, batch_id))
+        written.add(batch_id)
+        (read.parquet(batch_folder(totals, batch_id)).where("touched").drop("touched")
+         .write.mode("overwrite").parquet(batch_folder(updates, batch_id)))
+        # The batch before is complete now, so the totals it began with are not needed again.
+        if batch_id - 2 in written:
+            written.remove(batch_id - 2)
+            remove_folder(spark, batch_folder(totals, batch_id - 2))
+
+    return start_stream(lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), every)
 
 
 def _read_updates(spark: SparkSession, updates: str) -> DataFrame:
