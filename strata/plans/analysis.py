@@ -6,12 +6,13 @@ windows then run over calendar dates or months, never over sales lines.
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
+from strata.operators.registry import same_values
 from strata.plans import silver as S
 from strata.plans.gold import ProcGold
 from strata.sources.extracts import read_extract
@@ -186,42 +187,72 @@ def dashboard_lines(fact: DataFrame, customers: DataFrame, products: DataFrame)
         "product_line", "sales_amount", "quantity", "price")
 
 
-def _drilldown_groups() -> Column:
-    """The groups a sales line belongs to: one at each combination of levels."""
+def _drilldown_groups(masks: list[int]) -> Column:
+    """The groups that a row belongs to, one at each combination of levels, with what each of ``masks`` leaves of its code."""
     none = F.lit(None)
     periods = [("all", none.cast("date")), *[(p, F.to_date(F.trunc("order_date", p))) for p in ("year", "quarter", "month")]]
     products = [("all", none, none), ("category", F.col("category"), none),
                 ("subcategory", F.col("category"), F.col("subcategory"))]
+    levels = product(periods, products, (("all", none), ("country", F.col("country"))))
     return F.array(*[
         F.struct(F.lit(period_level).alias("period_level"), F.lit(product_level).alias("product_level"),
                  F.lit(country_level).alias("country_level"), period.alias("period"),
                  category.cast("string").alias("category"), subcategory.cast("string").alias("subcategory"),
-                 country.cast("string").alias("country"))
-        for period_level, period in periods for product_level, category, subcategory in products
-        for country_level, country in (("all", none), ("country", F.col("country")))])
+                 country.cast("string").alias("country"), F.col("code").bitwiseAND(F.lit(mask)).alias("code"))
+        for ((period_level, period), (product_level, category, subcategory), (country_level, country)), mask in zip(levels, masks)])
+
+
+def _with_codes(finest: DataFrame) -> tuple[DataFrame, list[int]]:
+    """``finest`` groups with a ``code`` each, and the 24 masks that turn it into the codes of the groups around it.
+
+    A code holds year, quarter and month, category, subcategory and country side by
+    side, each from 1 (NULL has a number too), so a part that a mask clears means "all".
+    """
+    # These windows hold one row per month, subcategory and country, never sales lines.
+    number = lambda *columns: F.dense_rank().over(Window.orderBy(*columns)).cast("long")
+    texts = {"_category": ("category",), "_subcategory": ("category", "subcategory"), "_country": ("country",)}
+    numbered = stored(finest.withColumns({name: number(*columns) for name, columns in texts.items()}), "drilldown-groups")
+    most = numbered.agg(*[F.max(name) for name in texts]).head()
+    widths = {"_year": 14, "_quarter": 3, "_month": 2} | {name: (n or 0).bit_length() for name, n in zip(texts, most)}
+    if sum(widths.values()) > 63:
+        raise ValueError("too many different categories, subcategories and countries for a drill-down")
+    month = F.month("order_date")
+    parts = {"_year": F.coalesce(F.year("order_date"), F.lit((1 << 14) - 1)), "_quarter": F.coalesce(F.quarter("order_date"), F.lit(7)),
+             "_month": F.coalesce((month - 1) % 3 + 1, F.lit(3))} | {name: F.col(name) for name in texts}
+    code, masks, left = F.lit(0).cast("long"), {}, sum(widths.values())
+    for name, width in widths.items():
+        left -= width
+        code = code.bitwiseOR(F.shiftleft(parts[name].cast("long"), left))
+        masks[name] = ((1 << width) - 1) << left
+    grown = lambda *names: accumulate((masks[name] for name in names), initial=0)
+    levels = product(grown("_year", "_quarter", "_month"), grown("_category", "_subcategory"), grown("_country"))
+    return numbered.withColumn("code", code).drop(*texts), [sum(level) for level in levels]
 
 
 def sales_drilldown(lines: DataFrame) -> DataFrame:
     """Sales, quantity, orders and customers of ``lines`` at every level of date, product and country.
 
     Lines are first reduced to their finest groups (a month, subcategory and country);
-    only those are spread over the levels.  Orders and customers don't add up, so
-    each is counted once per group: rows of one order or customer stay in the
-    partition they were brought to, and only the counts are shuffled again.
+    only those are spread over the levels.  Orders and customers don't add up, so each
+    is counted once per group: the finest groups of one order or customer are brought
+    together as numbers, which tell the groups around them without being stored for each.
     """
-    finest = [F.to_date(F.trunc("order_date", "month")).alias("order_date"), "category", "subcategory", "country"]
-    group = F.inline(_drilldown_groups())
-    totals = lines.groupBy(*finest).agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity")).select(
-        "sales", "quantity", group)
-    parts = [totals.groupBy(*DRILLDOWN_KEYS).agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))]
-    for name, key in (("orders", "order_number"), ("customers", "customer_id")):
-        seen = lines.where(F.col(key).isNotNull()).select(key, *finest).distinct().repartition(key)
-        parts.append(seen.select(key, group).distinct().groupBy(*DRILLDOWN_KEYS).agg(F.count(F.lit(1)).alias(name)))
-    counted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    finest = ["order_date", "category", "subcategory", "country"]
+    lines = stored(lines.select("order_number", "customer_id", "sales_amount", "quantity", F.to_date(F.trunc("order_date", "month")).alias(
+        "order_date"), *finest[1:]), "drilldown-lines")
+    totals, masks = _with_codes(lines.groupBy(*finest).agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity")))
     whole = lambda name: F.sum(name).cast("bigint")
-    return counted.groupBy(*DRILLDOWN_KEYS).agg(
-        whole("sales").alias("total_sales"), whole("quantity").alias("total_quantity"),
-        F.coalesce(whole("orders"), F.lit(0)).alias("orders"), F.coalesce(whole("customers"), F.lit(0)).alias("customers"))
+    groups = totals.select("sales", "quantity", F.inline(_drilldown_groups(masks))).groupBy(*DRILLDOWN_KEYS, "code").agg(
+        whole("sales").alias("total_sales"), whole("quantity").alias("total_quantity"))
+    codes = totals.select("code", *finest)
+    around = lambda code: F.transform(F.array(*map(F.lit, masks)), lambda mask: code.bitwiseAND(mask))
+    for name, key in (("orders", "order_number"), ("customers", "customer_id")):
+        seen = lines.where(F.col(key).isNotNull()).alias("l").join(codes.alias("c"), same_values("l", "c", finest)).select(key, "code")
+        together = seen.distinct().repartition(key).groupBy(key).agg(F.collect_list("code").alias("codes"))
+        counts = together.select(F.explode(F.array_distinct(F.flatten(F.transform("codes", around)))).alias("code")).groupBy("code").agg(
+            F.count(F.lit(1)).alias(name))
+        groups = groups.join(counts, "code", "left")
+    return groups.select(*DRILLDOWN_KEYS, "total_sales", "total_quantity", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("orders", "customers")])
 
 
 def publish_extract(wh: Warehouse, layer: str, table: str, rows: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
+from pyspark.sql import functions as F
+
 from strata.plans import analysis as A
 from strata.plans.gold import ProcGold
 from strata.sources.warehouse import Warehouse
@@ -124,3 +126,14 @@ def test_drilldown_equals_plain_counting(spark, odd_dir):
     got = A.sales_drilldown(lines).collect()
     assert len(got) == len(expected)
     assert {tuple(r)[:7]: tuple(r)[7:] for r in got} == expected
+
+
+def test_drilldown_codes_tell_groups_apart_at_every_level(spark):
+    # Made-up groups for the test.
+    days = [None, dt.date(2023, 12, 1), dt.date(2024, 1, 1), dt.date(2024, 3, 1), dt.date(2024, 4, 1)]
+    rows = [(d, a, b, c) for d in days for a in (None, "Bikes") for b in (None, "Road") for c in (None, "Chile", "chile")]
+    finest = spark.createDataFrame(rows, "order_date date, category string, subcategory string, country string").selectExpr("*", "1L AS sales")
+    coded, masks = A._with_codes(finest)
+    groups = coded.select(F.inline(A._drilldown_groups(masks))).distinct().collect()
+    assert len(masks) == len(set(masks)) == 24
+    assert len({g.code for g in groups}) == len({tuple(g)[:-1] for g in groups}) == len(groups)
