@@ -54,6 +54,12 @@ def monthly(df):
                 total([r.sls_quantity for r in rows if r.sls_quantity is not None]), len(rows)) for m, rows in found.items()}
 
 
+def test_each_row_is_shuffled_once(spark):
+    old, new = (spark.createDataFrame(sales(random.Random(n), 50), SALES) for n in (1, 2))
+    plan = ch.change_set(old, new)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_monthly_totals_follow_changes(spark, scratch):
     rnd = random.Random(8)
     old, new = (spark.createDataFrame(sales(rnd, 12), SALES) for _ in range(2))
