@@ -51,8 +51,9 @@ def with_neighbours(df: DataFrame, key: str, order: list[Column], values: list[s
     groups = Window.partitionBy(key).orderBy("_part")
     adjacent = edges.select(key, "_part", *[step(F.col("_e_" + v)).over(groups).alias("_a_" + v) for v in values])
 
+    # The rows already lie by (partition, key), so a merge join moves only the edges, and none through the driver.
     joined = local.alias("l").join(
-        adjacent.alias("a"),
+        adjacent.hint("merge").alias("a"),
         F.col(f"l.{key}").eqNullSafe(F.col(f"a.{key}")) & (F.col("l._part") == F.col("a._part")),
         "left")
     out = [F.col(f"l.`{c}`") for c in df.columns]

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from strata.operators.keys import with_dense_key
+from strata.operators.neighbours import with_neighbours
 from strata.plans import audits as A
 from strata.plans import gold as G
 from strata.plans import reports as R
@@ -110,3 +111,10 @@ def test_neighbours_split_a_hot_key(spark, scratch):
     assert sorted(tuple(r) for r in prev.select("k", "s", "p_s").collect()) == expected
     small = with_neighbours(df, "k", [F.col("s").asc()], ["s"], "prev", "p_")
     assert sorted(tuple(r) for r in small.select("k", "s", "p_s").collect()) == expected
+
+
+def test_neighbours_do_not_pass_through_the_driver(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "k string, v int")
+    found = with_neighbours(rows, "k", [F.col("v")], ["v"], "next", "next_", path=f"{scratch}/n")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect()), key=str) == [("a", 1, 2), ("a", 2, None), ("b", 1, None)]
