@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.keys import with_dense_key
@@ -118,3 +119,14 @@ def test_neighbours_do_not_pass_through_the_driver(spark, scratch):
     found = with_neighbours(rows, "k", [F.col("v")], ["v"], "next", "next_", path=f"{scratch}/n")
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.collect()), key=str) == [("a", 1, 2), ("a", 2, None), ("b", 1, None)]
+
+
+@pytest.mark.parametrize("report", ["sales_cube", "sales_cube_subtotals"])
+def test_lines_are_summed_before_customers_are_joined(spark, report):
+    fact = spark.createDataFrame([], "customer_key bigint, order_number string, order_date_key int, sales_amount decimal(12,2)")
+    customers = spark.createDataFrame([], "customer_key bigint, customer_id bigint, first_name string, last_name string, country string, gender string")
+    dates = spark.createDataFrame([], "date_key int, date_value date")
+    df = getattr(R, report)(fact, customers, *([dates] if report == "customer_rfm" else []))
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate [customer_key" in plan[plan.index("Join"):]
+
