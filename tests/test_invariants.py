@@ -121,7 +121,7 @@ def test_neighbours_do_not_pass_through_the_driver(spark, scratch):
     assert sorted(map(tuple, found.collect()), key=str) == [("a", 1, 2), ("a", 2, None), ("b", 1, None)]
 
 
-@pytest.mark.parametrize("report", ["sales_cube", "sales_cube_subtotals"])
+@pytest.mark.parametrize("report", ["sales_cube", "sales_cube_subtotals", "customer_rfm"])
 def test_lines_are_summed_before_customers_are_joined(spark, report):
     fact = spark.createDataFrame([], "customer_key bigint, order_number string, order_date_key int, sales_amount decimal(12,2)")
     customers = spark.createDataFrame([], "customer_key bigint, customer_id bigint, first_name string, last_name string, country string, gender string")
