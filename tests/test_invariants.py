@@ -130,3 +130,8 @@ def test_lines_are_summed_before_customers_are_joined(spark, report):
     plan = df._jdf.queryExecution().analyzed().toString()
     assert "Aggregate [customer_key" in plan[plan.index("Join"):]
 
+
+def test_ranges_grow_with_the_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr("strata.operators.keys.RANGE_BYTES", 1000)
+    with_dense_key(_hot_rows(spark), "id", ["k", "v"], path=f"{scratch}/r")
+    assert spark.read.parquet(f"{scratch}/r/ranged").select("_part").distinct().count() > 8
