@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from strata.functions import cleanse as C
 from strata.operators.registry import same_values
 from strata.plans import silver as S
-from strata.plans.gold import ProcGold
+from strata.plans.gold import ProcGold, fact_sales_lookup
 from strata.sources.extracts import read_extract
 from strata.sources.warehouse import Warehouse, new_run_id
 from strata.sources.workspace import new_work_dir, stored
 
 DASHBOARD_EXTRACT = "dashboard_sales"
+CUSTOMER_ATTRIBUTES = ("country", "gender", "marital_status", "birth_date")
+PRODUCT_ATTRIBUTES = ("product_number", "product_name", "category", "subcategory", "product_line")
+DASHBOARD_COLUMNS = ("order_number", "customer_id", "order_date", "shipping_date", "due_date", *CUSTOMER_ATTRIBUTES,
+                     *PRODUCT_ATTRIBUTES, "sales_amount", "quantity", "price")
 DRILLDOWN_KEYS = ["period_level", "product_level", "country_level", "period", "category", "subcategory", "country"]
 BASKET = 200  # products of an order paired by one task
 TREND_MONTHS = 36
@@ -178,13 +182,15 @@ def category_forecast(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def dashboard_lines(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every gold sales line with the attributes of its customer and product."""
-    cu = customers.select("customer_key", "country", "gender", "marital_status", "birth_date")
-    p = products.select("product_key", "product_number", "product_name", "category", "subcategory", "product_line")
-    return fact.join(cu, "customer_key", "left").join(p, "product_key", "left").select(
-        "order_number", "customer_id", "order_date", "shipping_date", "due_date", "country", "gender",
-        "marital_status", "birth_date", "product_number", "product_name", "category", "subcategory",
-        "product_line", "sales_amount", "quantity", "price")
+    """Every line of a published sales fact with the attributes of its customer and product."""
+    cu, p = customers.select("customer_key", *CUSTOMER_ATTRIBUTES), products.select("product_key", *PRODUCT_ATTRIBUTES)
+    return fact.join(cu, "customer_key", "left").join(p, "product_key", "left").select(*DASHBOARD_COLUMNS)
+
+
+def new_dashboard_lines(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The same from silver ``sales``: attributes come with the keys, so lines are joined to each dimension once."""
+    return fact_sales_lookup(sales, products, customers, product_columns=PRODUCT_ATTRIBUTES,
+                             customer_columns=CUSTOMER_ATTRIBUTES).select(*DASHBOARD_COLUMNS)
 
 
 def _drilldown_groups(masks: list[int]) -> Column:
@@ -302,13 +308,13 @@ def late_line_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_extract_job(spark: SparkSession, folder: str) -> DataFrame:
     """The flat sales extract for dashboards, as written."""
     g = ProcGold.from_extracts(spark, folder, dense=False)
-    lines = dashboard_lines(g.fact_sales, g.dim_customers, g.dim_products)
+    lines = new_dashboard_lines(g.silver_sales, g.dim_customers, g.dim_products)
     return publish_dashboard_extract(Warehouse(spark, new_work_dir(spark, "dashboard")), lines)
 
 
 def sales_drilldown_job(spark: SparkSession, folder: str) -> DataFrame:
     """The drill-down table for dashboards, as written."""
     g = ProcGold.from_extracts(spark, folder, dense=False)
-    lines = dashboard_lines(g.fact_sales, g.dim_customers, g.dim_products)
+    lines = new_dashboard_lines(g.silver_sales, g.dim_customers, g.dim_products)
     return publish_extract(Warehouse(spark, new_work_dir(spark, "drilldown")), "drilldown", "sales_drilldown",
                            sales_drilldown(lines))

@@ -82,6 +82,13 @@ def test_dashboard_extract_keeps_every_line_and_replaces_the_last(spark, odd_dir
             {"*": "count", "sales_amount": "sum"}).collect()
 
 
+def test_new_dashboard_lines_join_each_dimension_once(spark, odd_dir):
+    g = ProcGold.from_extracts(spark, odd_dir)
+    lines = A.new_dashboard_lines(g.silver_sales, g.dim_customers, g.dim_products)
+    assert lines._jdf.queryExecution().analyzed().toString().count("Join") == 2
+    assert rows(lines) == rows(A.dashboard_lines(g.fact_sales, g.dim_customers, g.dim_products))
+
+
 def test_forecast_continues_a_straight_line(spark):
     months = [dt.date(2021 + m // 12, m % 12 + 1, 9) for m in range(40)]
     rising = [(1, d, 100 + 10 * m) for m, d in enumerate(months)]
