@@ -41,6 +41,13 @@ def test_hot_group_is_spread_over_partitions(spark, scratch):
     assert len(sizes) == 8 and max(sizes) < 2 * (9000 / 8)
 
 
+def test_columns_that_only_order_rows_are_not_kept(spark, scratch):
+    rows = spark.createDataFrame([("a", 3), ("b", 1), ("c", 2)], "name string, place int")
+    keyed = with_dense_key(rows, "key", ["place"], path=f"{scratch}/k", only_order=("place",))
+    assert sorted(map(tuple, keyed.collect())) == [(1, "b"), (2, "c"), (3, "a")]
+    assert "place" not in spark.read.parquet(f"{scratch}/k/ranged").columns
+
+
 def test_rebuilt_versions_never_overlap(spark, odd_dir):
     rows = S.silver_products_proc(spark, odd_dir).where(F.col("prd_start_dt").isNotNull()).collect()
     by_key = {}
