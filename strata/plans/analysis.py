@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import accumulate, product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
@@ -82,7 +82,7 @@ def category_margin(sales: DataFrame, versions: DataFrame) -> DataFrame:
 def _pairs_of_baskets(baskets: DataFrame) -> DataFrame:
     """Pairs of the products in each basket; equal baskets are counted first and expanded once."""
     products = F.sort_array(F.collect_list("product")).alias("products")
-    counted = baskets.groupBy("order").agg(products).groupBy("products").agg(F.count(F.lit(1)).alias("orders"))
+    counted = baskets.repartition("order").groupBy("order").agg(products).groupBy("products").agg(F.count(F.lit(1)).alias("orders"))
     return (
         counted.select("products", "orders", F.posexplode("products").alias("i", "product_a"))
         .select("product_a", F.explode(F.expr("slice(products, i + 2, size(products))")).alias("product_b"), "orders"))
@@ -106,19 +106,21 @@ def products_bought_together(sales: DataFrame, most: int = BASKET) -> DataFrame:
     """Pairs of products that share orders, with their lift over chance.
 
     An order with more than ``most`` products, such as one number used for many
-    sales, is cut into blocks, so that no task holds it whole.
+    sales, is cut into blocks, so that no task holds it whole.  The orders are counted
+    while the large ones are sought.  Each product's count is stored: pairs outnumber
+    products by far, and need no shuffle to join a table known to be small.
     """
     items = stored(sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()).select(
         F.col("sls_ord_num").alias("order"), F.col("sls_prd_key").alias("product")).distinct(), "order-products")
     sizes = items.groupBy("order").agg(F.count(F.lit(1)).alias("size"))
-    large = stored(sizes.where(F.col("size") > most), "large-orders")
+    seen = Observation()
+    large = stored(sizes.observe(seen, F.count(F.lit(1)).alias("orders")).where(F.col("size") > most), "large-orders")
     pairs = _pairs_of_baskets(items.join(large, "order", "left_anti")).unionByName(
         _pairs_of_large_baskets(items.join(large, "order"), most)
     ).groupBy("product_a", "product_b").agg(F.sum("orders").alias("orders_together"))
-    single = items.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    single = stored(items.groupBy("product").agg(F.count(F.lit(1)).alias("n")), "product-orders")
     a, b = (single.select(F.col("product").alias(f"product_{s}"), F.col("n").alias(f"orders_{s}")) for s in "ab")
-    orders = sizes.agg(F.count(F.lit(1))).scalar()
-    lift = F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    lift = F.col("orders_together").cast("double") * F.lit(seen.get["orders"]) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.join(a, "product_a").join(b, "product_b").select(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 

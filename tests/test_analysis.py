@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.plans import analysis as A
 from strata.plans.gold import ProcGold
 from strata.sources.warehouse import Warehouse
+from strata.sources.workspace import with_settings
 
 
 def day(text):
@@ -62,6 +63,20 @@ def test_pairs_of_large_orders_are_formed_in_blocks(spark):
     assert ("p3", "p4", 3, 3, 3, 1.0) in got
 
 
+def test_pairs_join_few_products_without_a_shuffle(spark):
+    session = with_settings(spark, spark__sql__autoBroadcastJoinThreshold="8k")
+    sales = session.range(20_000).selectExpr("sha2(string(id div 2), 256) AS sls_ord_num", "string(id % 4) AS sls_prd_key")
+    pairs = A.products_bought_together(sales)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert all(f"BroadcastHashJoin [product_{side}#" in plan for side in "ab")
+    assert rows(pairs) == [("0", "1", 5000, 5000, 5000, 2.0), ("2", "3", 5000, 5000, 5000, 2.0)]
+
+
+def test_no_orders_have_no_pairs(spark):
+    sales = spark.createDataFrame([(None, "a"), ("1", None)], "sls_ord_num string, sls_prd_key string")
+    assert rows(A.products_bought_together(sales)) == []
+
+
 def test_late_lines_compare_with_earlier_loads_only(spark):
     loads = spark.createDataFrame([
         ("1", "p", 20240110, day("2024-01-11")), ("2", "p", 20240105, day("2024-01-11")),
